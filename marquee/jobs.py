@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import ingest as I
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
+from marquee.schemas import RAW_SCHEMAS
+from marquee.session import work_folder
 from marquee.sources.raw import RawTables
+from marquee.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -105,3 +109,67 @@ def film_performance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_tracker_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.revenue_tracker_view(warehouse(spark, data_dir))
+
+
+# --- enrichment ---------------------------------------------------------------
+
+def pending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.pending_titles(raw.revenues, raw.film)
+
+
+def fetch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.fetch_metadata(I.pending_titles(raw.revenues, raw.film), raw.lookups)
+
+
+def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.parse_responses(raw_tables(spark, data_dir).lookups)
+
+
+def read_films_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.read_films_json(raw_tables(spark, data_dir).lookups)
+
+
+def append_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.append_films(I.fetch_metadata(I.pending_titles(raw.revenues, raw.film), raw.lookups))
+
+
+def promote_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.promote_films(raw.film_temp, raw.film)
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.ingest_report(raw_tables(spark, data_dir).lookups)
+
+
+def lookup_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.lookup_attempt_summary(raw_tables(spark, data_dir).lookups)
+
+
+def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.lookup_retry_queue(raw.revenues, raw.film, raw.lookups)
+
+
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return I.landing_backlog(raw.film_temp, raw.film)
+
+
+def film_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.film_duplicate_report(raw_tables(spark, data_dir).film)
+
+
+def raw_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """A fresh work store whose tables start as the raw tables of ``data_dir``."""
+    raw = raw_tables(spark, data_dir)
+    seeds = {name: raw.path(name) for name in RAW_SCHEMAS}
+    return TableStore(spark, work_folder(spark, job), seeds=seeds, schemas=RAW_SCHEMAS)
+
+
+def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One enrichment pass in a fresh work store seeded with the raw tables."""
+    return I.ingest_increment(raw_store(spark, data_dir, "ingest_increment"))
