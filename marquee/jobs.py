@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import analytics as A
+from marquee.plans import deliveries as D
 from marquee.plans import ingest as I
+from marquee.plans import people as P
+from marquee.plans import quality as Q
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
 from marquee.schemas import RAW_SCHEMAS
 from marquee.session import work_folder
+from marquee.sources import revenue_csv as RC
 from marquee.sources.raw import RawTables
 from marquee.sources.store import TableStore
 
@@ -173,3 +178,154 @@ def raw_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
 def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enrichment pass in a fresh work store seeded with the raw tables."""
     return I.ingest_increment(raw_store(spark, data_dir, "ingest_increment"))
+
+
+# --- delivered revenue files ------------------------------------------------------
+
+def load_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.load_revenue_csv(raw_tables(spark, data_dir).revenue_csv)
+
+
+def revenue_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.revenue_line_quarantine(raw_tables(spark, data_dir).revenue_csv)
+
+
+def merge_revenue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return D.merge_revenue_deliveries(raw.revenues, raw.revenue_csv)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return D.incremental_warehouse_refresh(raw.revenues, raw.revenue_csv, raw.film)
+
+
+# --- data quality -----------------------------------------------------------
+
+def dedup_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dedup_revenue_rows(raw_tables(spark, data_dir).revenues)
+
+
+def revenue_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.revenue_row_checks(raw_tables(spark, data_dir).revenues)
+
+
+def unmatched_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return Q.unmatched_revenue_report(raw.revenues, raw.film)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return Q.revenue_reconciliation(raw.revenues, raw.film, W.build_warehouse(raw.film, raw.revenues))
+
+
+def title_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return Q.title_fanout_report(raw.revenues, raw.film)
+
+
+def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.warehouse_integrity_check(warehouse(spark, data_dir))
+
+
+def rating_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.rating_format_profile(raw_tables(spark, data_dir).film)
+
+
+def film_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.film_column_profile(raw_tables(spark, data_dir).film)
+
+
+def distributor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.distributor_name_variants(raw_tables(spark, data_dir).revenues)
+
+
+def box_office_vs_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.box_office_vs_daily_revenue(warehouse(spark, data_dir))
+
+
+def loose_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return Q.loose_title_match(raw.revenues, raw.film)
+
+
+# --- dashboards and analytics --------------------------------------------------
+
+def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_language_revenue(warehouse(spark, data_dir))
+
+
+def country_language_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_language_rollup(warehouse(spark, data_dir))
+
+
+def person_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.person_revenue_impact(warehouse(spark, data_dir))
+
+
+def revenue_tracker_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracker over the whole date range (both bounds open)."""
+    return A.revenue_tracker_by(warehouse(spark, data_dir))
+
+
+def genre_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.genre_revenue_by_year(warehouse(spark, data_dir))
+
+
+def revenue_pivot_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.revenue_pivot_genre_year(warehouse(spark, data_dir))
+
+
+def approx_revenue_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_revenue_quantiles_by_genre(warehouse(spark, data_dir))
+
+
+def distributor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.distributor_monthly_share(raw_tables(spark, data_dir).revenues)
+
+
+def approx_distinct_titles_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_titles_per_day(raw_tables(spark, data_dir).revenues)
+
+
+def heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.heavy_hitter_titles(raw_tables(spark, data_dir).revenues)
+
+
+def top_titles_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_titles_per_month(warehouse(spark, data_dir))
+
+
+def title_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.title_running_revenue(warehouse(spark, data_dir))
+
+
+def opening_weekend_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.opening_weekend_revenue(warehouse(spark, data_dir))
+
+
+def revenue_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.revenue_day_over_day(warehouse(spark, data_dir))
+
+
+def revenue_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.revenue_gap_fill(warehouse(spark, data_dir))
+
+
+# --- people and genres ---------------------------------------------------------
+
+def co_credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.co_credit_components(raw_tables(spark, data_dir).film)
+
+
+def person_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.person_influence_rank(raw_tables(spark, data_dir).film)
+
+
+def genre_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.genre_pair_cooccurrence(raw_tables(spark, data_dir).film)
+
+
+def person_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.person_collaboration_pairs(warehouse(spark, data_dir))
