@@ -5,14 +5,17 @@ A graph in which two nodes are linked when they belong to the same group
 ``(group, node, weight)`` instead of as edges. Both algorithms below work on
 that table directly, so a large group costs as many rows as it has members,
 never members squared. Each iteration is a few joins and aggregations; the
-state is written with ``checkpoint()`` every iteration so lineage stays short
-and a lost executor only costs the current iteration.
+state is saved under the shared checkpoint folder every iteration (see
+:class:`Scratch`) so lineage stays short and a lost executor only costs the
+current iteration.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from marquee.operators.scratch import Scratch
+
 
 def connected_components(members: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared groups.
@@ -22,21 +25,23 @@ def connected_components(members: DataFrame, max_iterations: int = 200) -> DataF
     propagation: a group takes the least label of its nodes, a node the
     least label of its groups, until nothing changes.
     """
-    members = members.select("group", "node").distinct().checkpoint()
-    labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    scratch = Scratch(members.sparkSession, "components")
+    members = scratch.save(members.select("group", "node").distinct(), "members")
+    labels = scratch.save(members.select("node").distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_iterations):
         group_label = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        new = members.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("label")).checkpoint()
+        new = scratch.save(members.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("label")), "labels", rolling=True)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
         labels = new
+        scratch.release(keep_last=3)
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
-def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                           max_iterations: int = 200) -> DataFrame:
+def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+                           max_iterations: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank over the undirected graph where w(a, b) = total weight of groups holding a and b.
 
     ``members`` has ``group``, ``node`` and ``weight`` (how many times the
@@ -47,15 +52,15 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance:
     S_g = sum over nodes q of g of r(q) / W(q). Nodes without links spread
     their rank evenly over all nodes. Returns ``node`` and ``rank`` (sum 1).
     """
-    members = members.select("group", "node", "weight").checkpoint()
+    scratch = Scratch(members.sparkSession, "pagerank")
+    members = members.select("group", "node", "weight")
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    members = members.join(sizes, "group").checkpoint()
-    out_weight = members.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).alias("W"))
-    nodes = out_weight.checkpoint()
+    members = scratch.save(members.join(sizes, "group"), "members")
+    nodes = scratch.save(members.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).alias("W")), "nodes")
     n = nodes.count()
-    ranks = nodes.select("node", "W", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = scratch.save(nodes.select("node", "W", F.lit(1.0 / n).alias("rank")), "ranks")
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    for iteration in range(1, max_iterations + 1):
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
         per_node = ranks.select("node", share.alias("share"))
         group_sum = members.join(per_node, "node").groupBy("group").agg(F.sum("share").alias("S"))
@@ -64,13 +69,15 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance:
             .groupBy("node").agg(F.sum(F.col("weight") * (F.col("S") - F.col("share"))).alias("inflow"))
         )
         dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0)).alias("d")).scalar()
-        new = ranks.select("node", "W", F.col("rank").alias("_old")).join(inflow, "node", "left").select(
+        new = scratch.save(ranks.select("node", "W", F.col("rank").alias("_old")).join(inflow, "node", "left").select(
             "node", "W", "_old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-        ).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ), "ranks", rolling=True)
         ranks = new.drop("_old")
-        if delta is None or delta < tolerance:
-            break
+        scratch.release(keep_last=4)
+        if iteration % check_every == 0:
+            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            if delta is None or delta < tolerance:
+                break
     total = ranks.agg(F.sum("rank").alias("t")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))
