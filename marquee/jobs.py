@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import analytics as A
 from marquee.plans import deliveries as D
 from marquee.plans import ingest as I
+from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import views as V
@@ -329,3 +330,13 @@ def genre_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.person_collaboration_pairs(warehouse(spark, data_dir))
+
+
+# --- models -------------------------------------------------------------------------
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.daily_revenue_forecast(warehouse(spark, data_dir))
+
+
+def rating_from_metadata_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.rating_from_metadata_model(raw_tables(spark, data_dir).film)
