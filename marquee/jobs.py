@@ -15,6 +15,7 @@ from marquee.plans import ingest as I
 from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
+from marquee.plans import refresh as R
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
 from marquee.schemas import RAW_SCHEMAS
@@ -340,3 +341,25 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_from_metadata_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.rating_from_metadata_model(raw_tables(spark, data_dir).film)
+
+
+# --- saving, publishing and scheduled runs ----------------------------------------
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "refresh_warehouse")
+    return R.warehouse_counts(R.refresh_warehouse(store.read("film"), store.read("revenues_per_day"), store))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "register_views")
+    wh = R.refresh_warehouse(store.read("film"), store.read("revenues_per_day"), store)
+    return R.register_views(spark, wh)
+
+
+def export_revenue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.export_revenue_tracker(warehouse(spark, data_dir), work_folder(spark, "export_revenue_tracker"))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "nightly_refresh")
+    return R.nightly_refresh(store, run_id="nightly")
