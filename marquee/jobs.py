@@ -23,6 +23,10 @@ from marquee.session import work_folder
 from marquee.sources import revenue_csv as RC
 from marquee.sources.raw import RawTables
 from marquee.sources.store import TableStore
+from marquee.streaming import daily_late as SD
+from marquee.streaming import lookup_status as SL
+from marquee.streaming import revenue_ingest as SR
+from marquee.streaming import title_totals as ST
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -363,3 +367,34 @@ def export_revenue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = raw_store(spark, data_dir, "nightly_refresh")
     return R.nightly_refresh(store, run_id="nightly")
+
+
+# --- streaming --------------------------------------------------------------------
+
+def stream_source(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A path the file-stream source accepts for a raw table stored as a file or a folder."""
+    return raw_tables(spark, data_dir).path(table) + "*"
+
+
+def streaming_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_lookup_status")
+    return SL.streaming_lookup_status(spark, stream_source(spark, data_dir, "lookup_responses"), store,
+                                      store.root + "/_checkpoint")
+
+
+def streaming_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_title_totals")
+    return ST.streaming_title_totals(spark, stream_source(spark, data_dir, "revenue_csv"), store,
+                                     store.root + "/_checkpoint")
+
+
+def streaming_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_folder(spark, "streaming_daily_revenue_late")
+    return SD.streaming_daily_revenue_late(spark, stream_source(spark, data_dir, "revenue_csv"), out,
+                                           out + "/_checkpoint")
+
+
+def streaming_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_revenue_ingest")
+    return SR.streaming_revenue_ingest(spark, stream_source(spark, data_dir, "revenue_csv"), store,
+                                       store.root + "/_checkpoint")

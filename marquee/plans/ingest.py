@@ -100,21 +100,24 @@ def decode_film(doc: Column) -> list[Column]:
     return out
 
 
-def parse_responses(lookups: DataFrame) -> DataFrame:
-    """Every stored response classified; Title and imdbID of found documents."""
-    parsed = lookups.select("request_id", "requested_title", "body", "error", _document(F.col("body")).alias("_doc"))
-    status = response_status(F.col("body"), F.col("error"), F.col("_doc"))
-    with_status = parsed.withColumn("status", status)
+def classify_responses(lookups: DataFrame) -> DataFrame:
+    """The lookup rows with ``status`` and, for found documents, ``film_title`` and ``imdb_id``."""
+    parsed = lookups.withColumn("_doc", _document(F.col("body")))
+    with_status = parsed.withColumn("status", response_status(F.col("body"), F.col("error"), F.col("_doc")))
     found = F.col("status") == OK
     return with_status.select(
-        "request_id",
-        "requested_title",
+        *lookups.columns,
         "status",
         F.when(found, F.try_variant_get("_doc", "$.Title", "string")).alias("film_title"),
         F.when(found, F.try_variant_get("_doc", "$.imdbID", "string")).alias("imdb_id"),
     )
 
 
+def parse_responses(lookups: DataFrame) -> DataFrame:
+    """Every stored response classified; Title and imdbID of found documents."""
+    return classify_responses(lookups).select("request_id", "requested_title", "status", "film_title", "imdb_id")
+
+
 def read_films_json(lookups: DataFrame) -> DataFrame:
     """Response bodies that are complete JSON objects, decoded into the film schema."""
     parsed = lookups.select("request_id", _document(F.col("body")).alias("_doc"))
@@ -162,7 +165,7 @@ def ingest_report(lookups: DataFrame) -> DataFrame:
 
 def lookup_attempt_summary(lookups: DataFrame) -> DataFrame:
     """Per requested title: attempts, first and last fetch, latest status, any success."""
-    parsed = parse_responses(lookups).join(lookups.select("request_id", "fetched_at"), "request_id")
+    parsed = classify_responses(lookups)
     return parsed.groupBy("requested_title").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -284,7 +287,7 @@ def ingest_increment(store, responses: Callable[[DataFrame], DataFrame] | None =
 
 __all__ = [
     "pending_titles", "latest_responses", "fetch_metadata", "response_status", "decode_film",
-    "parse_responses", "read_films_json", "append_films", "promote_films", "ingest_report",
+    "classify_responses", "parse_responses", "read_films_json", "append_films", "promote_films", "ingest_report",
     "lookup_attempt_summary", "lookup_retry_queue", "landing_backlog", "film_duplicate_report",
     "pass_report", "fetch_live", "ingest_increment", "LOOKUP_SCHEMA",
 ]

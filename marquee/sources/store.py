@@ -64,12 +64,24 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     # -- writes -------------------------------------------------------------
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``name`` with ``df`` as a new version; returns the table as saved."""
+    def is_committed(self, name: str, version: int) -> bool:
+        return self.exists(f"{self.root}/{name}/v{version:06d}/_SUCCESS")
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              version: int | None = None) -> DataFrame:
+        """Replace ``name`` with ``df`` as a new version; returns the table as saved.
+
+        ``version`` pins the version number, e.g. to a streaming batch id, so
+        a replayed batch can see that its write already committed.
+        """
         existing = self._versions(name)
-        number = int(existing[-1][1:]) + 1 if existing else 1
+        number = version if version is not None else (int(existing[-1][1:]) + 1 if existing else 1)
         path = f"{self.root}/{name}/v{number:06d}"
-        writer = df.write.mode("errorifexists")
+        if version is not None and self.exists(path):
+            writer_mode = "overwrite"
+        else:
+            writer_mode = "errorifexists"
+        writer = df.write.mode(writer_mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
