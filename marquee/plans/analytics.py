@@ -186,10 +186,15 @@ def top_titles_per_month(wh: Warehouse, k: int = 10) -> DataFrame:
 
 
 def title_running_revenue(wh: Warehouse) -> DataFrame:
-    """Cumulative revenue of each title up to each reported day."""
-    w = Window.partitionBy("title").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Cumulative revenue of each title up to each reported day.
+
+    Rows without a date neither count toward dated rows nor get a total.
+    """
+    w = Window.partitionBy("title").orderBy(F.asc_nulls_last("date")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
     daily = wh.title_daily()
-    return daily.select("title", "date", "revenue", F.sum("revenue").over(w).alias("cumulative_revenue"))
+    running = F.when(F.col("date").isNotNull(), F.sum("revenue").over(w))
+    return daily.select("title", "date", "revenue", running.alias("cumulative_revenue"))
 
 
 def opening_weekend_revenue(wh: Warehouse) -> DataFrame:
@@ -201,13 +206,17 @@ def opening_weekend_revenue(wh: Warehouse) -> DataFrame:
 
 
 def revenue_day_over_day(wh: Warehouse) -> DataFrame:
-    """Each title's daily revenue against its previous reported day."""
-    w = Window.partitionBy("title").orderBy("date")
+    """Each title's daily revenue against its previous reported day.
+
+    A row without a date has no previous day and is nobody's previous day.
+    """
+    w = Window.partitionBy("title").orderBy(F.asc_nulls_last("date"))
     daily = wh.title_daily()
+    dated = F.col("date").isNotNull()
     prev = daily.select(
         "title", "date", "revenue",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("revenue").over(w).alias("prev_revenue"),
+        F.when(dated, F.lag("date").over(w)).alias("prev_date"),
+        F.when(dated, F.lag("revenue").over(w)).alias("prev_revenue"),
     )
     return prev.withColumn("change", F.col("revenue") - F.col("prev_revenue"))
 
