@@ -259,7 +259,18 @@ class Warehouse:
         parts = [DATE_PARTS[b](F.col("date")).alias(b) for b in by]
         if self.revenues is None:
             return self.fact_daily_revenue.groupBy(F.col("dim_film_id"), *parts).agg(*measures)
-        per_title = matched_revenues(self.revenues).groupBy(F.col("_clean_title"), *parts).agg(*measures)
+        # Sum per raw title first: the title regex then runs once per distinct
+        # spelling instead of once per daily figure.
+        by_spelling = (
+            self.revenues.where(F.col("distributor").isNotNull())
+            .groupBy(F.col("title"), *parts).agg(*measures)
+        )
+        per_title = by_spelling.groupBy(clean_title("title").alias("_clean_title"), *by).agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum("theaters_total").alias("theaters_total"),
+            F.max("theaters_max").alias("theaters_max"),
+        )
         films = _film_ids(self.dim_film)
         joined = per_title.join(films, F.col("_clean_title") == F.col("_film_title"), "inner")
         return joined.select("dim_film_id", *by, "revenue", "fact_rows", "theaters_total", "theaters_max")

@@ -45,22 +45,29 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line", "received_at")
 
 
+def _once(df: DataFrame, keep: list[str], *cols: Column) -> DataFrame:
+    """Add ``cols`` computed exactly once per row.
+
+    They are produced by a one-element ``inline`` generator. The optimizer
+    does not inline a generator's output into later filters and projections,
+    so an expensive expression (the quote-aware split) is not re-evaluated
+    for every column and condition that uses it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
+
+
 def parse_revenue_lines(lines: DataFrame) -> DataFrame:
     """Data lines (not line 1, not empty) with typed fields and the first failing reason.
 
     ``reason`` is NULL for a valid line.
     """
+    base = ["file_name", "line_number", "line", "received_at"]
     data = lines.where((F.col("line_number") != 1) & (F.col("line") != ""))
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    split = data.select(
-        "file_name", "line_number", "line", "received_at",
-        (quotes % 2 == 1).alias("_odd"),
-        F.split("line", FIELD_SPLIT, -1).alias("_fields"),
-    )
-    staged = split.select("*", *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_raw_{name}") for i, name in enumerate(FIELDS)])
-    unquoted = staged.select(
-        "*", *[_unquote_named(f"_raw_{name}").alias(name) for name in FIELDS]
-    )
+    split = _once(data, base, (quotes % 2 == 1).alias("_odd"), F.split("line", FIELD_SPLIT, -1).alias("_fields"))
+    raw = split.select(*base, "_odd", F.size("_fields").alias("_n"),
+                       *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_raw_{name}") for i, name in enumerate(FIELDS)])
+    texts = _once(raw, base + ["_odd", "_n"], *[_unquote_named(f"_raw_{name}").alias(name) for name in FIELDS])
     date_ok = F.col("date").isNull() | (
         F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date("date", "yyyy-MM-dd").isNotNull()
     )
@@ -69,20 +76,21 @@ def parse_revenue_lines(lines: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("_odd"), F.lit("bad_quote"))
-        .when(F.size("_fields") != 6, F.lit("field_count"))
+        .when(F.col("_n") != 6, F.lit("field_count"))
         .when(~date_ok, F.lit("bad_date"))
         .when(~revenue_ok, F.lit("bad_revenue"))
     )
-    valid = reason.isNull()
-    return unquoted.select(
-        "file_name", "line_number", "line", "received_at",
+    judged = _once(texts, base + FIELDS, reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
+        *base,
         F.when(valid, F.col("id")).alias("id"),
         F.when(valid, F.try_to_date("date", "yyyy-MM-dd")).alias("date"),
         F.when(valid, F.col("title")).alias("title"),
         F.when(valid, F.col("revenue").try_cast("bigint")).alias("revenue"),
         F.when(valid, F.col("theaters")).alias("theaters"),
         F.when(valid, F.col("distributor")).alias("distributor"),
-        reason.alias("reason"),
+        "reason",
     )
 
 
