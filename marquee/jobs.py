@@ -18,6 +18,7 @@ from marquee.plans import quality as Q
 from marquee.plans import refresh as R
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
+from marquee.operators.scratch import Scratch
 from marquee.schemas import RAW_SCHEMAS
 from marquee.session import work_folder
 from marquee.sources import revenue_csv as RC
@@ -34,8 +35,9 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> W.Warehouse:
+    """The warehouse over a data folder, its film dimension saved once under the checkpoint folder."""
     raw = raw_tables(spark, data_dir)
-    return W.build_warehouse(raw.film, raw.revenues)
+    return W.build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "warehouse").save)
 
 
 # --- warehouse tables -------------------------------------------------------
@@ -223,7 +225,7 @@ def unmatched_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    return Q.revenue_reconciliation(raw.revenues, raw.film, W.build_warehouse(raw.film, raw.revenues))
+    return Q.revenue_reconciliation(raw.revenues, raw.film, warehouse(spark, data_dir))
 
 
 def title_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,23 +163,39 @@ def dim_writer(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------
 
+def title_spellings(revenues: DataFrame) -> DataFrame:
+    """Each distinct raw title of rows with a distributor, with its cleaned form.
+
+    The title regex runs once per spelling; rows pick the cleaned title up
+    through an equi-join on the raw title, a hash probe per row.
+    """
+    spellings = revenues.where(F.col("distributor").isNotNull() & F.col("title").isNotNull()).select("title").distinct()
+    return spellings.select("title", clean_title("title").alias("_clean_title"))
+
+
 def matched_revenues(revenues: DataFrame) -> DataFrame:
-    """Revenue rows that can reach the fact: distributor set, title cleaned."""
-    return revenues.where(F.col("distributor").isNotNull()).withColumn("_clean_title", clean_title("title"))
+    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title."""
+    rows = revenues.where(F.col("distributor").isNotNull())
+    return rows.join(title_spellings(revenues), "title")
+
+
+def distributor_keys(revenues: DataFrame) -> DataFrame:
+    """Key of each distinct non-NULL distributor, hashed once per distributor."""
+    names = revenues.where(F.col("distributor").isNotNull()).select("distributor").distinct()
+    return names.select("distributor", distributor_key("distributor").alias("dim_distributor_id"))
 
 
 def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame) -> DataFrame:
-    """Each revenue row with a distributor, once per film whose title equals its cleaned title."""
-    joined = matched_revenues(revenues).join(
-        _film_ids(dim_film_df), F.col("_clean_title") == F.col("_film_title"), "inner"
-    )
-    return joined.select(
-        F.col("date"),
-        "dim_film_id",
-        distributor_key("distributor").alias("dim_distributor_id"),
-        F.col("theaters"),
-        F.col("revenue"),
-    )
+    """Each revenue row with a distributor, once per film whose title equals its cleaned title.
+
+    Films are matched per distinct raw spelling first (a small table), then
+    joined to the rows on the raw title together with the distributor keys.
+    """
+    films = _film_ids(dim_film_df)
+    spelling_films = title_spellings(revenues).join(films, F.col("_clean_title") == F.col("_film_title"), "inner")
+    rows = revenues.where(F.col("distributor").isNotNull())
+    joined = rows.join(spelling_films.select("title", "dim_film_id"), "title").join(distributor_keys(revenues), "distributor")
+    return joined.select("date", "dim_film_id", "dim_distributor_id", "theaters", "revenue")
 
 
 def fact_rating(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
@@ -301,9 +317,19 @@ class Warehouse:
         )
 
 
-def build_warehouse(film: DataFrame, revenues: DataFrame) -> Warehouse:
-    """All ten tables as lazy plans over the raw film and revenue tables."""
+def build_warehouse(film: DataFrame, revenues: DataFrame,
+                    save: Callable[[DataFrame, str], DataFrame] | None = None) -> Warehouse:
+    """All ten tables as plans over the raw film and revenue tables.
+
+    ``save`` (e.g. :meth:`marquee.operators.scratch.Scratch.save`) writes the
+    film dimension once and returns it read back. Every bridge, fact and view
+    then reads the same keyed films instead of recomputing them, and the
+    planner sees their real size, so it broadcasts them to the revenue join
+    only when they are under the broadcast threshold and otherwise shuffles.
+    """
     df = dim_film(film)
+    if save is not None:
+        df = save(df, "dim_film")
     return Warehouse(
         dim_film=df,
         dim_genre=dim_genre(film),
