@@ -1,17 +1,16 @@
 """Column expressions shared by every job.
 
 All of them are built from Spark's own functions, so they run inside
-whole-stage code generation and need no Python at run time.
+whole-stage code generation and need no Python at run time. The Unicode
+folding helpers that Spark lacks live apart, in :mod:`marquee.functions.unicode`.
 """
 
 from marquee.functions.text import (
     WHITESPACE,
     clean_title,
     list_items,
-    loose_text,
     parse_int,
     strip_ws,
-    fold_spaces,
 )
 from marquee.functions.film import (
     box_office_amount,
@@ -25,11 +24,11 @@ from marquee.functions.numeric import (
     mean_tenths_half_up,
     mean_rounded_half_away,
 )
-from marquee.functions.keys import surrogate_key, row_content
+from marquee.functions.keys import surrogate_key
 
 __all__ = [
-    "WHITESPACE", "clean_title", "list_items", "loose_text", "parse_int", "strip_ws",
-    "fold_spaces", "box_office_amount", "normalize_rating", "rating_format",
+    "WHITESPACE", "clean_title", "list_items", "parse_int", "strip_ws",
+    "box_office_amount", "normalize_rating", "rating_format",
     "rating_score", "runtime_minutes", "year_number", "mean_tenths_half_up",
-    "mean_rounded_half_away", "surrogate_key", "row_content",
+    "mean_rounded_half_away", "surrogate_key",
 ]

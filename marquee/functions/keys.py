@@ -19,8 +19,3 @@ def surrogate_key(kind: str, *cols) -> Column:
     """Key of a dimension row of table ``kind`` identified by ``cols``."""
     parts = [F.lit(kind)] + [_part(F.col(c) if isinstance(c, str) else c) for c in cols]
     return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 32)
-
-
-def row_content(*cols) -> Column:
-    """Canonical text of a whole row, for keys of rows without a natural key."""
-    return F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))

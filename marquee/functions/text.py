@@ -16,12 +16,6 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a Java regular-expression character class.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
-
 # A title is cut from its first run of four ASCII digits to the end
 # ("Harbor2020 Re-release" -> "Harbor").
 YEAR_SUFFIX = "(?s)[0-9]{4}.*"
@@ -56,13 +50,3 @@ def parse_int(c) -> Column:
     """
     s = strip_ws(c)
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("bigint"))
-
-
-def fold_spaces(c) -> Column:
-    """Every run of Unicode whitespace replaced by one space, then stripped."""
-    return strip_ws(F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " "))
-
-
-def loose_text(c) -> Column:
-    """Case-folded, whitespace-folded text for fuzzy comparison of names."""
-    return fold_spaces(F.lower(_col(c)))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from marquee.functions import clean_title
 from marquee.operators.latest import latest_by
 from marquee.operators.membership import not_in_filter
-from marquee.schemas import FILM_COLUMNS, FILM_SCHEMA, LOOKUP_SCHEMA
+from marquee.schemas import FILM_COLUMNS, FILM_SCHEMA
 
 OK, NOT_FOUND, MALFORMED, FETCH_ERROR = "ok", "not_found", "malformed", "fetch_error"
 NO_RESPONSE = "no response"
@@ -289,5 +289,5 @@ __all__ = [
     "pending_titles", "latest_responses", "fetch_metadata", "response_status", "decode_film",
     "classify_responses", "parse_responses", "read_films_json", "append_films", "promote_films", "ingest_report",
     "lookup_attempt_summary", "lookup_retry_queue", "landing_backlog", "film_duplicate_report",
-    "pass_report", "fetch_live", "ingest_increment", "LOOKUP_SCHEMA",
+    "pass_report", "fetch_live", "ingest_increment",
 ]

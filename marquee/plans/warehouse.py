@@ -343,8 +343,3 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
         fact_rating=fact_rating(film, df),
         revenues=revenues,
     )
-
-
-def load_warehouse(spark, root: str) -> Warehouse:
-    """The ten tables saved as Parquet folders ``<root>/<table>``."""
-    return Warehouse(**{t: spark.read.parquet(f"{root.rstrip('/')}/{t}") for t in TABLES})

@@ -96,3 +96,22 @@ def test_apply_deliveries_in_parts_and_again(spark, sf001, scratch):
     D.apply_deliveries(store, early)
     result = D.apply_deliveries(store, raw.revenue_csv)
     assert Counter(tuple(r) for r in result.select(*REVENUE_COLUMNS).collect()) == want
+
+
+def test_read_delivery_files_and_load(spark, scratch):
+    # Two made-up delivery files written as plain CSV text.
+    import os
+    os.makedirs(f"{scratch}/drop/2025-01-02")
+    with open(f"{scratch}/drop/2025-01-02/a.csv", "w") as fh:
+        fh.write("id,date,title,revenue,theaters,distributor\nb1,2025-01-01,\"One, Two\",5,3,North\nb2,bad,X,1,1,N\n")
+    with open(f"{scratch}/drop/2025-01-02/b.csv", "w") as fh:
+        fh.write("id,date,title,revenue,theaters,distributor\r\nb3,2025-01-01,Three,,,\r\n")
+    lines = RC.read_delivery_files(spark, f"{scratch}/drop/*/*.csv")
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_number"], r["line"]) for r in lines.collect())
+    assert got == [("a.csv", 1, "id,date,title,revenue,theaters,distributor"), ("a.csv", 2, 'b1,2025-01-01,"One, Two",5,3,North'),
+                   ("a.csv", 3, "b2,bad,X,1,1,N"), ("b.csv", 1, "id,date,title,revenue,theaters,distributor"),
+                   ("b.csv", 2, "b3,2025-01-01,Three,,,")]
+    store = TableStore(spark, f"{scratch}/store")
+    valid, bad = RC.load_deliveries(store, lines)
+    assert sorted(r["id"] for r in valid.collect()) == ["b1", "b3"]
+    assert [(r["line_number"], r["reason"]) for r in bad.collect()] == [(3, "bad_date")]

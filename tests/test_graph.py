@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from marquee.operators.graph import connected_components, pagerank_by_membership
 from marquee.plans.people import credit_groups, genre_pair_cooccurrence

@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from marquee.operators.copies import expand_copies
 from marquee.operators.latest import latest_by
 from marquee.operators.membership import not_in_filter
