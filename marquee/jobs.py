@@ -400,3 +400,13 @@ def streaming_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = raw_store(spark, data_dir, "streaming_revenue_ingest")
     return SR.streaming_revenue_ingest(spark, stream_source(spark, data_dir, "revenue_csv"), store,
                                        store.root + "/_checkpoint")
+
+
+# --- added reports ------------------------------------------------------------------
+
+def weekday_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekday_revenue_share(warehouse(spark, data_dir))
+
+
+def distributor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.distributor_portfolio(raw_tables(spark, data_dir).revenues)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.functions import clean_title, list_items, parse_int
+from marquee.functions.unicode import casefold_spaces
 from marquee.plans import views as V
 from marquee.plans.warehouse import Warehouse, matched_revenues
 
@@ -234,3 +235,43 @@ def revenue_gap_fill(wh: Warehouse) -> DataFrame:
         F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue"),
         filled.alias("filled"),
     )
+
+
+# --------------------------------------------------------------------------
+# Weekday pattern and distributor portfolios
+# --------------------------------------------------------------------------
+
+def weekday_revenue_share(wh: Warehouse) -> DataFrame:
+    """Each title's tracker revenue per ISO weekday (1 = Monday) and its share of the title's total.
+
+    Undated rows are left out; the share is NULL when the title's total is 0.
+    """
+    daily = wh.title_daily().where(F.col("date").isNotNull())
+    per_day = daily.groupBy("title", ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday")).agg(
+        F.sum("revenue").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy("title"))
+    return per_day.select(
+        "title", "weekday", "revenue",
+        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
+    )
+
+
+def distributor_portfolio(revenues: DataFrame) -> DataFrame:
+    """Per distributor, spelling variants merged: variants, titles, days, rows and revenue.
+
+    Names are merged by case folding and whitespace folding (computed once
+    per distinct spelling). titles counts distinct cleaned titles, days
+    distinct dates; revenue skips NULLs.
+    """
+    rows = revenues.where(F.col("distributor").isNotNull())
+    names = rows.select("distributor").distinct().withColumn("name", casefold_spaces("distributor"))
+    spellings = rows.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
+        "_clean_title", clean_title("title"))
+    tagged = rows.join(names, "distributor").join(spellings, "title", "left")
+    return tagged.groupBy("name").agg(
+        F.countDistinct("distributor").alias("variants"),
+        F.countDistinct("_clean_title").alias("titles"),
+        F.countDistinct("date").alias("days"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("revenue").alias("revenue"),
+    )
