@@ -41,7 +41,7 @@ def connected_components(members: DataFrame, max_iterations: int = 200) -> DataF
 
 
 def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                           max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+                           max_iterations: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank over the undirected graph where w(a, b) = total weight of groups holding a and b.
 
     ``members`` has ``group``, ``node`` and ``weight`` (how many times the
@@ -49,8 +49,14 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance:
     group, a node's total link weight is W(p) = sum of weight * (k - 1) over
     its groups, and the rank flowing into p is
     sum over groups g of p: weight_g * (S_g - r(p) / W(p)), where
-    S_g = sum over nodes q of g of r(q) / W(q). Nodes without links spread
-    their rank evenly over all nodes. Returns ``node`` and ``rank`` (sum 1).
+    S_g = sum over nodes q of g of r(q) / W(q).
+
+    Nodes without links spread their rank evenly, like the teleport term, so
+    the ranks are proportional to the solution of x = (1 - d) / n + d * inflow(x)
+    and are obtained by iterating that and normalising to sum 1 (no per-round
+    total of dangling rank is needed). Every iteration is saved; every
+    ``check_every`` iterations the loop stops if the L1 change of the last
+    one is below ``tolerance``. Returns ``node`` and ``rank``.
     """
     scratch = Scratch(members.sparkSession, "pagerank")
     members = members.select("group", "node", "weight")
@@ -58,25 +64,25 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance:
     members = scratch.save(members.join(sizes, "group"), "members")
     nodes = scratch.save(members.groupBy("node").agg(F.sum(F.col("weight") * (F.col("k") - 1)).alias("W")), "nodes")
     n = nodes.count()
-    ranks = scratch.save(nodes.select("node", "W", F.lit(1.0 / n).alias("rank")), "ranks")
     base = (1.0 - damping) / n
-    for iteration in range(1, max_iterations + 1):
+    ranks = nodes.select("node", "W", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("_prev"))
+
+    def step(current: DataFrame) -> DataFrame:
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
-        per_node = ranks.select("node", share.alias("share"))
+        per_node = current.select("node", share.alias("share"))
         group_sum = members.join(per_node, "node").groupBy("group").agg(F.sum("share").alias("S"))
         inflow = (
             members.join(group_sum, "group").join(per_node, "node")
             .groupBy("node").agg(F.sum(F.col("weight") * (F.col("S") - F.col("share"))).alias("inflow"))
         )
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0)).alias("d")).scalar()
-        new = scratch.save(ranks.select("node", "W", F.col("rank").alias("_old")).join(inflow, "node", "left").select(
-            "node", "W", "_old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-        ), "ranks", rolling=True)
-        ranks = new.drop("_old")
-        scratch.release(keep_last=4)
+        return current.select("node", "W", F.col("rank").alias("_prev")).join(inflow, "node", "left").select(
+            "node", "W", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"), "_prev")
+
+    for iteration in range(1, max_iterations + 1):
+        ranks = scratch.save(step(ranks), "ranks", rolling=True)
+        scratch.release(keep_last=2)
         if iteration % check_every == 0:
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
             if delta is None or delta < tolerance:
                 break
     total = ranks.agg(F.sum("rank").alias("t")).scalar()
