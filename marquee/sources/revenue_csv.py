@@ -135,3 +135,13 @@ def load_deliveries(store, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "revenue_quarantine",
     )
     return valid, bad
+
+
+def read_revenues_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Delivered CSV files under ``path`` as (typed revenue rows, quarantined lines).
+
+    Headers are skipped and a bad line never fails the read; it is returned
+    in the second DataFrame with its reason.
+    """
+    lines = read_delivery_files(spark, path)
+    return load_revenue_csv(lines), revenue_line_quarantine(lines)

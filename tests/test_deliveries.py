@@ -115,3 +115,18 @@ def test_read_delivery_files_and_load(spark, scratch):
     valid, bad = RC.load_deliveries(store, lines)
     assert sorted(r["id"] for r in valid.collect()) == ["b1", "b3"]
     assert [(r["line_number"], r["reason"]) for r in bad.collect()] == [(3, "bad_date")]
+
+
+def test_read_revenues_csv_and_raw_tables(spark, scratch):
+    # One made-up delivery file.
+    import os
+    from marquee.sources.documents import create_raw_tables
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/d.csv", "w") as fh:
+        fh.write("id,date,title,revenue,theaters,distributor\nc1,2025-03-01,T,7,1,D\nc2,2025-03-01,T,7.5,1,D\n")
+    rows, bad = RC.read_revenues_csv(spark, f"{scratch}/in/*.csv")
+    assert [r["id"] for r in rows.collect()] == ["c1"] and [r["reason"] for r in bad.collect()] == ["bad_revenue"]
+    store = TableStore(spark, f"{scratch}/raw")
+    assert sorted(create_raw_tables(store)) == sorted(["film", "film_temp", "revenues_per_day", "revenue_csv", "lookup_responses"])
+    assert create_raw_tables(store) == []
+    assert store.read("film").count() == 0 and len(store.read("film").columns) == 26

@@ -94,3 +94,14 @@ def test_ingest_pass_twice_adds_nothing_more(spark, sf001, scratch):
     assert sum(first.values()) == pending
     I.ingest_increment(store)
     assert store.read("film").count() == film_after
+
+
+def test_read_film_documents_from_json_files(spark, scratch):
+    from marquee.sources.documents import read_film_documents
+    # Made-up documents, one with a lower-case key that must not match.
+    with open(f"{scratch}/docs.jsonl", "w") as fh:
+        fh.write(json.dumps({"Title": "A", "imdbID": "tt1", "Ratings": [{"Source": "S", "Value": "5/10"}]}) + "\n")
+        fh.write(json.dumps({"title": "b", "imdbID": "tt2"}) + "\n")
+    rows = sorted(read_film_documents(spark, f"{scratch}/docs.jsonl").collect(), key=lambda r: r["imdbID"])
+    assert [(r["Title"], r["imdbID"]) for r in rows] == [("A", "tt1"), (None, "tt2")]
+    assert rows[0]["Ratings"][0]["Value"] == "5/10"
