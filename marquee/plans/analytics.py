@@ -92,7 +92,7 @@ def revenue_tracker_by(wh: Warehouse, start: dt.date | str | None = None, end: d
     revenue = F.coalesce(F.col("revenue"), F.lit(0))
     films = wh.dim_film.select(F.col("id").alias("dim_film_id"), F.col("title").alias("_film_title"), "title", "type", "year")
     if wh.revenues is not None:
-        rows = matched_revenues(in_range(wh.revenues)).groupBy("date", "_clean_title", "distributor").agg(
+        rows = matched_revenues(in_range(wh.revenues), wh.spellings).groupBy("date", "_clean_title", "distributor").agg(
             F.sum(theaters).alias("theaters"), F.sum(revenue).alias("revenue"))
         joined = rows.join(films, F.col("_clean_title") == F.col("_film_title"))
     else:

@@ -173,10 +173,13 @@ def title_spellings(revenues: DataFrame) -> DataFrame:
     return spellings.select("title", clean_title("title").alias("_clean_title"))
 
 
-def matched_revenues(revenues: DataFrame) -> DataFrame:
-    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title."""
+def matched_revenues(revenues: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title.
+
+    ``spellings`` is a saved :func:`title_spellings` table, if there is one.
+    """
     rows = revenues.where(F.col("distributor").isNotNull())
-    return rows.join(title_spellings(revenues), "title")
+    return rows.join(title_spellings(revenues) if spellings is None else spellings, "title")
 
 
 def distributor_keys(revenues: DataFrame) -> DataFrame:
@@ -185,16 +188,21 @@ def distributor_keys(revenues: DataFrame) -> DataFrame:
     return names.select("distributor", distributor_key("distributor").alias("dim_distributor_id"))
 
 
-def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame) -> DataFrame:
+def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, spellings: DataFrame | None = None,
+                       distributors: DataFrame | None = None) -> DataFrame:
     """Each revenue row with a distributor, once per film whose title equals its cleaned title.
 
     Films are matched per distinct raw spelling first (a small table), then
     joined to the rows on the raw title together with the distributor keys.
+    ``spellings`` and ``distributors`` are saved copies of
+    :func:`title_spellings` and :func:`distributor_keys`, if there are any.
     """
     films = _film_ids(dim_film_df)
-    spelling_films = title_spellings(revenues).join(films, F.col("_clean_title") == F.col("_film_title"), "inner")
+    spellings = title_spellings(revenues) if spellings is None else spellings
+    distributors = distributor_keys(revenues) if distributors is None else distributors
+    spelling_films = spellings.join(films, F.col("_clean_title") == F.col("_film_title"), "inner")
     rows = revenues.where(F.col("distributor").isNotNull())
-    joined = rows.join(spelling_films.select("title", "dim_film_id"), "title").join(distributor_keys(revenues), "distributor")
+    joined = rows.join(spelling_films.select("title", "dim_film_id"), "title").join(distributors, "distributor")
     return joined.select("date", "dim_film_id", "dim_distributor_id", "theaters", "revenue")
 
 
@@ -246,6 +254,7 @@ class Warehouse:
     fact_daily_revenue: DataFrame
     fact_rating: DataFrame
     revenues: DataFrame | None = None
+    spellings: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name in TABLES}
@@ -304,7 +313,7 @@ class Warehouse:
             )
         # Every film row sharing a title receives the same revenue rows, so the
         # per-title sums are the raw sums times the number of such films.
-        per_title = matched_revenues(self.revenues).groupBy("date", "_clean_title").agg(
+        per_title = matched_revenues(self.revenues, self.spellings).groupBy("date", "_clean_title").agg(
             F.sum(theaters).alias("_theaters"), F.sum(revenue).alias("_revenue")
         )
         copies = self.dim_film.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_films"))
@@ -322,14 +331,19 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
     """All ten tables as plans over the raw film and revenue tables.
 
     ``save`` (e.g. :meth:`marquee.operators.scratch.Scratch.save`) writes the
-    film dimension once and returns it read back. Every bridge, fact and view
-    then reads the same keyed films instead of recomputing them, and the
-    planner sees their real size, so it broadcasts them to the revenue join
-    only when they are under the broadcast threshold and otherwise shuffles.
+    film dimension and the small spelling and distributor maps once and
+    returns them read back. Every bridge, fact and view then reads the same
+    keyed films instead of recomputing them, and the planner sees the real
+    sizes: it broadcasts a map to the revenue join only when it is under the
+    broadcast threshold and otherwise shuffles, so the large revenue side is
+    not shuffled just to learn that the other side was small.
     """
     df = dim_film(film)
+    spellings = distributors = None
     if save is not None:
         df = save(df, "dim_film")
+        spellings = save(title_spellings(revenues), "title_spellings")
+        distributors = save(distributor_keys(revenues), "distributor_keys")
     return Warehouse(
         dim_film=df,
         dim_genre=dim_genre(film),
@@ -339,7 +353,8 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
         dim_director=dim_director(film, df),
         dim_actor=dim_actor(film, df),
         dim_writer=dim_writer(film, df),
-        fact_daily_revenue=fact_daily_revenue(revenues, df),
+        fact_daily_revenue=fact_daily_revenue(revenues, df, spellings, distributors),
         fact_rating=fact_rating(film, df),
         revenues=revenues,
+        spellings=spellings,
     )
