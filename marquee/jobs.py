@@ -34,10 +34,33 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
+# Above this input size (bytes on disk) the film dimension and the spelling and
+# distributor maps are saved before the revenue join: a shuffle of the revenue
+# rows then costs more than writing those small tables.
+SAVE_DIMENSIONS_ABOVE = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads, from file metadata (no job is run)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def warehouse(spark: SparkSession, data_dir: str) -> W.Warehouse:
-    """The warehouse over a data folder, its film dimension saved once under the checkpoint folder."""
+    """The warehouse over a data folder.
+
+    For large revenue inputs the film dimension and the small maps are saved
+    once under the checkpoint folder (see :func:`marquee.plans.warehouse.build_warehouse`).
+    """
     raw = raw_tables(spark, data_dir)
-    return W.build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "warehouse").save)
+    revenues = raw.revenues
+    save = Scratch(spark, "warehouse").save if input_bytes(spark, revenues) > SAVE_DIMENSIONS_ABOVE else None
+    return W.build_warehouse(raw.film, revenues, save=save)
 
 
 # --- warehouse tables -------------------------------------------------------

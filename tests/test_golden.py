@@ -109,3 +109,16 @@ def test_keys_are_stable_across_builds(golden):
     again = W.build_warehouse(film, revenues)
     for name in W.TABLES:
         assert as_set(getattr(wh, name)) == as_set(getattr(again, name)), name
+
+
+def test_saved_dimension_path_agrees(spark, sf001):
+    from marquee.operators.scratch import Scratch
+    from marquee.sources.raw import RawTables
+
+    raw = RawTables(spark, sf001)
+    lazy = W.build_warehouse(raw.film, raw.revenues)
+    saved = W.build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "golden-test").save)
+    for name in W.TABLES:
+        assert as_set(getattr(lazy, name)) == as_set(getattr(saved, name)), name
+    for name, view in V.VIEWS.items():
+        assert as_set(view(lazy)) == as_set(view(saved)), name
