@@ -156,9 +156,14 @@ def distributor_monthly_share(revenues: DataFrame) -> DataFrame:
 
 
 def approx_distinct_titles_per_day(revenues: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct cleaned titles per reported day (HyperLogLog++)."""
-    return revenues.groupBy("date").agg(
-        F.approx_count_distinct(clean_title("title"), rsd).cast("long").alias("titles_approx"))
+    """Estimated number of distinct cleaned titles per reported day (HyperLogLog++).
+
+    Titles are cleaned once per distinct spelling and joined back to the rows.
+    """
+    spellings = revenues.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
+        "_clean_title", clean_title("title"))
+    rows = revenues.join(spellings, "title", "left")
+    return rows.groupBy("date").agg(F.approx_count_distinct("_clean_title", rsd).cast("long").alias("titles_approx"))
 
 
 def heavy_hitter_titles(revenues: DataFrame, share: float = 0.01) -> DataFrame:
@@ -168,7 +173,8 @@ def heavy_hitter_titles(revenues: DataFrame, share: float = 0.01) -> DataFrame:
     holding a large part of the table costs one partial count per task; the
     counts are exact, well within any approximation bound.
     """
-    counts = revenues.groupBy(clean_title("title").alias("title")).agg(F.count(F.lit(1)).alias("rows_approx"))
+    per_spelling = revenues.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_spelling.groupBy(clean_title("title").alias("title")).agg(F.sum("n").alias("rows_approx"))
     total = revenues.agg(F.count(F.lit(1)).alias("n")).scalar()
     return counts.where(F.col("title").isNotNull() & (F.col("rows_approx") >= total * F.lit(share)))
 

@@ -52,7 +52,9 @@ def revenue_row_checks(revenues: DataFrame) -> DataFrame:
 def unmatched_reasons(revenues: DataFrame, film: DataFrame) -> DataFrame:
     """Every revenue row with its cleaned title and reason: null_distributor, unknown_title or matched."""
     titles = film.where(F.col("Title").isNotNull()).select(F.col("Title").alias("_ft")).distinct().withColumn("_known", F.lit(True))
-    rows = revenues.withColumn("_clean_title", clean_title("title"))
+    spellings = revenues.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
+        "_clean_title", clean_title("title"))
+    rows = revenues.join(spellings, "title", "left")
     joined = rows.join(titles, F.col("_clean_title") == F.col("_ft"), "left")
     reason = (
         F.when(F.col("distributor").isNull(), F.lit("null_distributor"))
