@@ -10,7 +10,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -35,11 +35,21 @@ def _nfkc_casefold_spaces(s: pd.Series) -> pd.Series:
     return s.map(lambda t: _fold(t, True), na_action="ignore")
 
 
+def _ship() -> None:
+    from marquee.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def casefold_spaces(c) -> Column:
     """Case-folded text with whitespace runs folded to one space and stripped."""
+    _ship()
     return _casefold_spaces(F.col(c) if isinstance(c, str) else c)
 
 
 def nfkc_casefold_spaces(c) -> Column:
     """As :func:`casefold_spaces`, after Unicode NFKC normalisation."""
+    _ship()
     return _nfkc_casefold_spaces(F.col(c) if isinstance(c, str) else c)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from marquee.functions import clean_title
 from marquee.operators.latest import latest_by
 from marquee.operators.membership import not_in_filter
+from marquee.session import ship_package
 from marquee.schemas import FILM_COLUMNS, FILM_SCHEMA
 
 OK, NOT_FOUND, MALFORMED, FETCH_ERROR = "ok", "not_found", "malformed", "fetch_error"
@@ -259,6 +260,7 @@ def fetch_live(titles: DataFrame, fetch: Callable[[str, float], str], concurrenc
                     out.append((title, None, mask(f"{type(exc).__name__}: {exc}")))
             yield pd.DataFrame(out, columns=["requested_title", "body", "error"])
 
+    ship_package(titles.sparkSession)
     return titles.select("title").repartition(concurrency).mapInPandas(run, FETCH_SCHEMA)
 
 

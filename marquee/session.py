@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -54,3 +56,26 @@ def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/marquee-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per SparkContext.
+
+    Python functions run on executors (vectorised UDFs, grouped-state
+    functions, live lookups) are pickled by reference, so workers must import
+    ``marquee``. An installed package needs nothing; otherwise the package is
+    zipped and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="marquee-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "marquee"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="marquee")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions import clean_title
 from marquee.schemas import REVENUE_CSV_SCHEMA
+from marquee.session import ship_package
 from marquee.sources.revenue_csv import delivered_rows
 from marquee.streaming.common import read_stream, run_available
 
@@ -66,6 +67,7 @@ def _latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def title_deltas(lines: DataFrame) -> DataFrame:
     """Retract/add deltas of (title, rows, revenue) as ids are delivered and restated."""
+    ship_package(lines.sparkSession)
     keyed = delivery_keyed(lines)
     return keyed.groupBy("key").applyInPandasWithState(
         _latest_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
