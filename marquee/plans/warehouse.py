@@ -237,10 +237,11 @@ DATE_PARTS: dict[str, Callable[[Column], Column]] = {
 class Warehouse:
     """The ten warehouse tables, lazy plans or saved tables alike.
 
-    ``revenues`` optionally holds the raw revenue rows the fact was built
-    from. When present, per-film revenue measures are computed by summing the
-    raw rows per cleaned title *before* joining films (one pass with
-    map-side combine), instead of expanding and then summing the fact.
+    ``revenues`` and ``film`` optionally hold the raw tables the warehouse
+    was built from. When present, per-film revenue measures are computed by
+    summing the raw rows per title *before* joining films (one pass with
+    map-side combine) instead of expanding and then summing the fact, and the
+    number of films sharing a title is counted on the raw film rows.
     """
 
     dim_film: DataFrame
@@ -255,6 +256,7 @@ class Warehouse:
     fact_rating: DataFrame
     revenues: DataFrame | None = None
     spellings: DataFrame | None = None
+    film: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name in TABLES}
@@ -316,7 +318,8 @@ class Warehouse:
         per_title = matched_revenues(self.revenues, self.spellings).groupBy("date", "_clean_title").agg(
             F.sum(theaters).alias("_theaters"), F.sum(revenue).alias("_revenue")
         )
-        copies = self.dim_film.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_films"))
+        films = self.dim_film if self.film is None else self.film.select(F.col("Title").alias("title"))
+        copies = films.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_films"))
         joined = per_title.join(copies, F.col("_clean_title") == F.col("title"), "inner")
         return joined.select(
             "date",
@@ -357,4 +360,5 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
         fact_rating=fact_rating(film, df),
         revenues=revenues,
         spellings=spellings,
+        film=film,
     )
