@@ -14,7 +14,6 @@ key needs a join, on title.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -233,10 +232,13 @@ DATE_PARTS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-@dataclass
 class Warehouse:
     """The ten warehouse tables, lazy plans or saved tables alike.
 
+    Tables are given as DataFrames, or as functions of no arguments that
+    build them; a function is called the first time its table is used, so a
+    report that needs two tables does not construct all ten plans.
+
     ``revenues`` and ``film`` optionally hold the raw tables the warehouse
     was built from. When present, per-film revenue measures are computed by
     summing the raw rows per title *before* joining films (one pass with
@@ -244,22 +246,28 @@ class Warehouse:
     number of films sharing a title is counted on the raw film rows.
     """
 
-    dim_film: DataFrame
-    dim_genre: DataFrame
-    dim_person: DataFrame
-    dim_distributor: DataFrame
-    film_genre: DataFrame
-    dim_director: DataFrame
-    dim_actor: DataFrame
-    dim_writer: DataFrame
-    fact_daily_revenue: DataFrame
-    fact_rating: DataFrame
-    revenues: DataFrame | None = None
-    spellings: DataFrame | None = None
-    film: DataFrame | None = None
+    def __init__(self, revenues: DataFrame | None = None, spellings: DataFrame | None = None,
+                 film: DataFrame | None = None, **tables):
+        unknown = set(tables) - set(TABLES)
+        missing = set(TABLES) - set(tables)
+        if unknown or missing:
+            raise ValueError(f"warehouse tables: unknown {sorted(unknown)}, missing {sorted(missing)}")
+        self._tables = dict(tables)
+        self.revenues = revenues
+        self.spellings = spellings
+        self.film = film
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = self.__dict__.get("_tables", {})
+        if name not in tables:
+            raise AttributeError(name)
+        value = tables[name]
+        if not isinstance(value, DataFrame):
+            value = tables[name] = value()
+        return value
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name in TABLES}
+        return {name: getattr(self, name) for name in TABLES}
 
     def credits(self) -> DataFrame:
         """All role bridges stacked, with the role as a column; repeats kept."""
@@ -341,24 +349,30 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
     broadcast threshold and otherwise shuffles, so the large revenue side is
     not shuffled just to learn that the other side was small.
     """
-    df = dim_film(film)
     spellings = distributors = None
     if save is not None:
-        df = save(df, "dim_film")
+        keyed = save(dim_film(film), "dim_film")
         spellings = save(title_spellings(revenues), "title_spellings")
         distributors = save(distributor_keys(revenues), "distributor_keys")
-    return Warehouse(
-        dim_film=df,
-        dim_genre=dim_genre(film),
-        dim_person=dim_person(film),
-        dim_distributor=dim_distributor(revenues),
-        film_genre=film_genre(film, df),
-        dim_director=dim_director(film, df),
-        dim_actor=dim_actor(film, df),
-        dim_writer=dim_writer(film, df),
-        fact_daily_revenue=fact_daily_revenue(revenues, df, spellings, distributors),
-        fact_rating=fact_rating(film, df),
+    else:
+        keyed = None
+
+    def films() -> DataFrame:
+        return wh.dim_film
+
+    wh = Warehouse(
+        dim_film=(lambda: dim_film(film)) if keyed is None else keyed,
+        dim_genre=lambda: dim_genre(film),
+        dim_person=lambda: dim_person(film),
+        dim_distributor=lambda: dim_distributor(revenues),
+        film_genre=lambda: film_genre(film, films()),
+        dim_director=lambda: dim_director(film, films()),
+        dim_actor=lambda: dim_actor(film, films()),
+        dim_writer=lambda: dim_writer(film, films()),
+        fact_daily_revenue=lambda: fact_daily_revenue(revenues, films(), spellings, distributors),
+        fact_rating=lambda: fact_rating(film, films()),
         revenues=revenues,
         spellings=spellings,
         film=film,
     )
+    return wh
