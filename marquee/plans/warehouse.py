@@ -34,23 +34,29 @@ from marquee.schemas import FILM_COLUMNS
 GENRE, PERSON, DISTRIBUTOR, FILM = "genre", "person", "distributor", "film"
 
 
-def _part(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.length(c).cast("string"), F.lit(":"), c))
+def _part_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN 'N' ELSE concat(CAST(length({c}) AS STRING), ':', {c}) END"
 
 
-def _ratings_part(c: Column) -> Column:
-    def element(r: Column) -> Column:
-        return F.when(r.isNull(), F.lit("N")).otherwise(F.concat(_part(r["Source"]), F.lit("|"), _part(r["Value"])))
+def _ratings_part_sql(c: str) -> str:
+    element = f"CASE WHEN r IS NULL THEN 'N' ELSE concat({_part_sql('r.Source')}, '|', {_part_sql('r.Value')}) END"
+    return f"CASE WHEN {c} IS NULL THEN 'N' ELSE concat('[', array_join(transform({c}, r -> {element}), ';'), ']') END"
 
-    return F.when(c.isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("["), F.array_join(F.transform(c, element), ";"), F.lit("]"))
-    )
+
+# Each column is written as <length>:<text> (or N for NULL) and the ratings as
+# a bracketed list of such pairs, so distinct rows never share a content text.
+FILM_CONTENT_SQL = "sha2(concat_ws('|', " + ", ".join(
+    _ratings_part_sql(f"`{c}`") if c == "Ratings" else _part_sql(f"`{c}`") for c in FILM_COLUMNS
+) + "), 256)"
 
 
 def film_content_hash(film: DataFrame) -> Column:
-    """SHA-256 (hex) of a film row's full content, all 26 columns in order."""
-    parts = [_ratings_part(F.col(c)) if c == "Ratings" else _part(F.col(c)) for c in FILM_COLUMNS]
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    """SHA-256 (hex) of a film row's full content, all 26 columns in order.
+
+    Given as one SQL expression: it is built once instead of through some
+    hundred Python calls per use.
+    """
+    return F.expr(FILM_CONTENT_SQL)
 
 
 def genre_key(c) -> Column:
