@@ -106,30 +106,45 @@ def title_fanout_report(revenues: DataFrame, film: DataFrame) -> DataFrame:
     return joined.select("title", "films", rr.alias("revenue_rows"), (F.col("films") * rr).alias("fact_rows"))
 
 
+KEY_REFERENCES = [
+    ("film_genre", "dim_film_id", "dim_film"), ("film_genre", "dim_genre_id", "dim_genre"),
+    ("dim_director", "dim_film_id", "dim_film"), ("dim_director", "dim_person_id", "dim_person"),
+    ("dim_actor", "dim_film_id", "dim_film"), ("dim_actor", "dim_person_id", "dim_person"),
+    ("dim_writer", "dim_film_id", "dim_film"), ("dim_writer", "dim_person_id", "dim_person"),
+    ("fact_daily_revenue", "dim_film_id", "dim_film"), ("fact_daily_revenue", "dim_distributor_id", "dim_distributor"),
+    ("fact_rating", "dim_film_id", "dim_film"),
+]
+DIMENSIONS = ["dim_film", "dim_genre", "dim_person", "dim_distributor"]
+
+
 def warehouse_integrity_check(wh: Warehouse) -> DataFrame:
-    """Key checks: unique non-NULL dimension ids, and no orphan keys in bridges and facts."""
-    checks: list[DataFrame] = []
-    for name in ["dim_film", "dim_genre", "dim_person", "dim_distributor"]:
-        ids = getattr(wh, name).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        bad = ids.agg(F.coalesce(F.sum(F.when(F.col("id").isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("violations"))
-        checks.append(bad.select(F.lit(f"unique:{name}").alias("check_name"), "violations"))
-    refs = [
-        ("film_genre", "dim_film_id", "dim_film"), ("film_genre", "dim_genre_id", "dim_genre"),
-        ("dim_director", "dim_film_id", "dim_film"), ("dim_director", "dim_person_id", "dim_person"),
-        ("dim_actor", "dim_film_id", "dim_film"), ("dim_actor", "dim_person_id", "dim_person"),
-        ("dim_writer", "dim_film_id", "dim_film"), ("dim_writer", "dim_person_id", "dim_person"),
-        ("fact_daily_revenue", "dim_film_id", "dim_film"), ("fact_daily_revenue", "dim_distributor_id", "dim_distributor"),
-        ("fact_rating", "dim_film_id", "dim_film"),
-    ]
-    for table, column, dim in refs:
-        keys = getattr(wh, dim).select(F.col("id").alias("_k")).distinct()
-        orphans = getattr(wh, table).join(keys, F.col(column) == F.col("_k"), "left_anti")
-        checks.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(f"orphan:{table}.{column}").alias("check_name"), "violations"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Key checks: unique non-NULL dimension ids, and no orphan keys in bridges and facts.
+
+    All dimension ids are stacked into one (dimension, id) table and all
+    foreign keys into one (check, dimension, key) table, so the whole check
+    is two aggregations and one anti join whatever the number of tables.
+    """
+    spark = wh.dim_film.sparkSession
+    ids = None
+    for name in DIMENSIONS:
+        part = getattr(wh, name).select(F.lit(name).alias("dim"), F.col("id"))
+        ids = part if ids is None else ids.unionByName(part)
+    per_id = ids.groupBy("dim", "id").agg(F.count(F.lit(1)).alias("n"))
+    unique = per_id.where(F.col("id").isNull() | (F.col("n") > 1)).groupBy(
+        F.concat(F.lit("unique:"), F.col("dim")).alias("check_name")).agg(F.sum("n").alias("violations"))
+    refs = None
+    for table, column, dim in KEY_REFERENCES:
+        part = getattr(wh, table).select(
+            F.lit(f"orphan:{table}.{column}").alias("check_name"), F.lit(dim).alias("dim"), F.col(column).alias("key"))
+        refs = part if refs is None else refs.unionByName(part)
+    known = per_id.where(F.col("id").isNotNull()).select(F.col("dim").alias("_dim"), F.col("id").alias("_id"))
+    orphans = refs.join(known, (F.col("dim") == F.col("_dim")) & (F.col("key") == F.col("_id")), "left_anti").groupBy(
+        "check_name").agg(F.count(F.lit(1)).alias("violations"))
+    names = [f"unique:{d}" for d in DIMENSIONS] + [f"orphan:{t}.{c}" for t, c, _ in KEY_REFERENCES]
+    checks = spark.createDataFrame([(n,) for n in names], "check_name string")
+    found = unique.unionByName(orphans)
+    return checks.join(found, "check_name", "left").select(
+        "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
 
 
 def rating_format_profile(film: DataFrame) -> DataFrame:

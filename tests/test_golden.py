@@ -122,3 +122,18 @@ def test_saved_dimension_path_agrees(spark, sf001):
         assert as_set(getattr(lazy, name)) == as_set(getattr(saved, name)), name
     for name, view in V.VIEWS.items():
         assert as_set(view(lazy)) == as_set(view(saved)), name
+
+
+def test_integrity_check_finds_broken_keys(golden, spark):
+    from marquee.plans.quality import warehouse_integrity_check
+
+    _, _, wh = golden
+    tables = {t: df for t, df in wh.tables().items()}
+    # A made-up dangling key and a duplicated genre row.
+    tables["film_genre"] = tables["film_genre"].unionByName(
+        spark.createDataFrame([("no-such-film", "no-such-genre")], "dim_film_id string, dim_genre_id string"))
+    tables["dim_genre"] = tables["dim_genre"].unionByName(tables["dim_genre"].limit(1))
+    got = {r[0]: r[1] for r in warehouse_integrity_check(W.Warehouse(**tables)).collect()}
+    assert got["orphan:film_genre.dim_film_id"] == 1 and got["orphan:film_genre.dim_genre_id"] == 1
+    assert got["unique:dim_genre"] == 2
+    assert sum(got.values()) == 4 and len(got) == 15
