@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,16 +67,28 @@ def ship_package(spark: SparkSession) -> None:
 
     Python functions run on executors (vectorised UDFs, grouped-state
     functions, live lookups) are pickled by reference, so workers must import
-    ``marquee``. An installed package needs nothing; otherwise the package is
-    zipped and distributed with ``addPyFile``.
+    ``marquee``. The package is zipped in memory, written under the shared
+    checkpoint folder and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="marquee-pkg-")
-    archive = shutil.make_archive(os.path.join(folder, "marquee"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="marquee")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{work_folder(spark, 'package')}/marquee.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
