@@ -164,5 +164,6 @@ def rating_from_metadata_model(film: DataFrame, test_digits: str = "01") -> Data
     inner_fit, inner_val = train.randomSplit([0.8, 0.2], seed=7)
     best = min(REG_PARAMS, key=lambda r: _rmse(_pipeline(r).fit(inner_fit).transform(inner_val)))
     model = _pipeline(best).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     return scored.select("imdbID", "title", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))

@@ -44,9 +44,19 @@ def _marks(files: list[tuple], kept_max: dict, start_max: dt.date | None, latene
 
 def classify_batch(rows: DataFrame, prior_kept: DataFrame | None, lateness: int = 7,
                    max_rounds: int = 1000) -> DataFrame:
-    """Rows of one batch (valid delivered rows) with ``status`` kept, late or repeat."""
+    """Rows of one batch (valid delivered rows) with ``status`` kept, late or repeat.
+
+    The result is cached; the caller unpersists it once it has been written.
+    """
     spark = rows.sparkSession
     rows = rows.select(*ORDER, "id", "date", "revenue").cache()
+    try:
+        return _classify(spark, rows, prior_kept, lateness, max_rounds)
+    finally:
+        rows.unpersist()
+
+
+def _classify(spark, rows: DataFrame, prior_kept: DataFrame | None, lateness: int, max_rounds: int) -> DataFrame:
     files = [(r["received_at"], r["file_name"]) for r in
              rows.select("received_at", "file_name").distinct().orderBy("received_at", "file_name").collect()]
     if prior_kept is not None:
@@ -78,6 +88,7 @@ def classify_batch(rows: DataFrame, prior_kept: DataFrame | None, lateness: int
                   .agg(F.max("date").alias("d")).collect()}
         if _marks(files, actual, start_max, lateness) == marks:
             return classified
+        classified.unpersist()
         guess = actual
     raise RuntimeError("lateness marks did not settle")
 
@@ -109,11 +120,13 @@ def streaming_daily_revenue_late(spark: SparkSession, source: str, out: str, che
         except Exception as exc:  # no earlier batch has written the log yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        classified = classify_batch(rows, prior, lateness).withColumn("batch_id", F.lit(batch_id))
+        judged = classify_batch(rows, prior, lateness)
+        classified = judged.withColumn("batch_id", F.lit(batch_id))
         writer_opts = {"partitionOverwriteMode": "dynamic"}
         classified.write.mode("overwrite").options(**writer_opts).partitionBy("batch_id").parquet(log_path)
         (classified.where(F.col("status") == LATE).write.mode("overwrite").options(**writer_opts)
          .partitionBy("batch_id").parquet(late_path))
+        judged.unpersist()
 
     query = (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
