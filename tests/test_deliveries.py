@@ -130,3 +130,30 @@ def test_read_revenues_csv_and_raw_tables(spark, scratch):
     assert sorted(create_raw_tables(store)) == sorted(["film", "film_temp", "revenues_per_day", "revenue_csv", "lookup_responses"])
     assert create_raw_tables(store) == []
     assert store.read("film").count() == 0 and len(store.read("film").columns) == 26
+
+
+def test_loose_title_match_matches_python(spark, sf001):
+    import unicodedata
+
+    from marquee.plans.quality import loose_title_match
+
+    raw = RawTables(spark, sf001)
+
+    def loose(t):
+        c = brute.clean(t)
+        return " ".join(unicodedata.normalize("NFKC", c).casefold().split())
+
+    film_titles = {r[0] for r in raw.film.select("Title").collect() if r[0] is not None}
+    revenue_titles = {r[0] for r in raw.revenues.select("title").collect() if r[0] is not None}
+    by_key = {}
+    for f in film_titles:
+        by_key.setdefault(loose(f), set()).add(f)
+    want = set()
+    for t in revenue_titles:
+        if brute.clean(t) in film_titles:
+            continue
+        k = loose(t)
+        if k:
+            want |= {(t, f) for f in by_key.get(k, ())}
+    got = {tuple(r) for r in loose_title_match(raw.revenues, raw.film).collect()}
+    assert got == want

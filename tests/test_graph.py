@@ -78,3 +78,34 @@ def test_genre_pairs_lift(spark):
     film = spark.createDataFrame([tuple(r.get(c) for c in FILM_SCHEMA.fieldNames()) for r in rows], FILM_SCHEMA)
     got = [tuple(r) for r in genre_pair_cooccurrence(film).collect()]
     assert got == [("Crime", "Drama", 2, 2 * 3 / (2 * 3))]
+
+
+def test_pagerank_on_film_credits_matches_numpy(spark, sf001):
+    from marquee.plans.people import person_influence_rank
+
+    film = RawTables(spark, sf001).film
+    rows = []
+    for r in film.select("Director", "Writer", "Actors").collect():
+        names = set()
+        for v in r:
+            if v is not None:
+                names |= {x.strip() for x in v.split(",")}
+        if names:
+            rows.append(names)
+    nodes = sorted(set().union(*rows))
+    idx = {n: i for i, n in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for names in rows:
+        ids = [idx[n] for n in names]
+        for a in ids:
+            for b in ids:
+                if a != b:
+                    w[a, b] += 1
+    out = w.sum(axis=1)
+    trans = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(1000):
+        r = 0.15 / len(nodes) + 0.85 * (trans.T @ r + r[out == 0].sum() / len(nodes))
+    got = {row["name"]: row["rank"] for row in person_influence_rank(film).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[n] - r[idx[n]] / r.sum()) for n in nodes) < 1e-9
