@@ -433,3 +433,7 @@ def weekday_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distributor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.distributor_portfolio(raw_tables(spark, data_dir).revenues)
+
+
+def rating_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rating_source_agreement(raw_tables(spark, data_dir).film)

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marquee.functions import clean_title, list_items, parse_int
+from marquee.functions import clean_title, list_items, normalize_rating, parse_int, rating_score
 from marquee.functions.unicode import casefold_spaces
 from marquee.plans import views as V
 from marquee.plans.warehouse import Warehouse, matched_revenues
@@ -281,3 +281,28 @@ def distributor_portfolio(revenues: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def rating_source_agreement(film: DataFrame) -> DataFrame:
+    """Per imdbID, how far its readable ratings disagree on the common x/10 scale.
+
+    Over every Ratings element of every film row with that imdbID (repeats
+    counted), the elements whose value the common scale reads: their number,
+    distinct sources, lowest and highest score and the spread between them.
+    Only imdbIDs with at least two readable ratings are listed.
+    """
+    scored = film.where(F.col("imdbID").isNotNull()).select("imdbID", F.inline("Ratings")).select(
+        "imdbID", F.col("Source").alias("source"), rating_score(normalize_rating("Value")).alias("score"))
+    readable = scored.where(F.col("score").isNotNull())
+    per_film = readable.groupBy("imdbID").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("source").alias("sources"),
+        F.min("score").alias("_lo"),
+        F.max("score").alias("_hi"),
+    )
+    return per_film.where(F.col("ratings") >= 2).select(
+        "imdbID", "ratings", "sources",
+        F.col("_lo").cast("double").alias("min_score"),
+        F.col("_hi").cast("double").alias("max_score"),
+        (F.col("_hi") - F.col("_lo")).cast("double").alias("spread"),
+    )
