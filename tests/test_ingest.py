@@ -105,3 +105,18 @@ def test_read_film_documents_from_json_files(spark, scratch):
     rows = sorted(read_film_documents(spark, f"{scratch}/docs.jsonl").collect(), key=lambda r: r["imdbID"])
     assert [(r["Title"], r["imdbID"]) for r in rows] == [("A", "tt1"), (None, "tt2")]
     assert rows[0]["Ratings"][0]["Value"] == "5/10"
+
+
+def test_ingest_pass_with_live_fetcher(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+    store = TableStore(spark, scratch, seeds={t: raw.path(t) for t in
+                                              ["film", "film_temp", "revenues_per_day", "lookup_responses"]})
+    report = I.ingest_increment(store, responses=lambda titles: I.fetch_live(titles, fake_not_found, concurrency=2))
+    pending = I.pending_titles(raw.revenues, raw.film).count()
+    assert {r["status"]: r["titles"] for r in report.collect()} == {"not_found": pending}
+    assert store.read("film").count() == raw.film.count()
+
+
+def fake_not_found(title, timeout):
+    # A made-up service answer: every title is unknown.
+    return json.dumps({"Response": "False", "Error": "Movie not found!"})
