@@ -114,7 +114,8 @@ def test_ingest_pass_with_live_fetcher(spark, sf001, scratch):
     report = I.ingest_increment(store, responses=lambda titles: I.fetch_live(titles, fake_not_found, concurrency=2))
     pending = I.pending_titles(raw.revenues, raw.film).count()
     assert {r["status"]: r["titles"] for r in report.collect()} == {"not_found": pending}
-    assert store.read("film").count() == raw.film.count()
+    # Nothing new lands, so film grows only by documents already waiting in film_temp.
+    assert store.read("film").count() == raw.film.count() + I.promote_films(raw.film_temp, raw.film).count()
 
 
 def fake_not_found(title, timeout):
