@@ -33,3 +33,15 @@ def test_revenue_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(jobs.revenue_for_genre(spark, sf001))
     scans = [line for line in plan.splitlines() if "revenues_per_day" in line and "ReadSchema" in line]
     assert scans and all("id:" not in s for s in scans)
+
+
+def test_fact_streams_revenue_through_broadcasts_when_maps_are_saved(spark, sf001):
+    from marquee.operators.scratch import Scratch
+
+    raw = RawTables(spark, sf001)
+    wh = build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "plan-test").save)
+    fact = wh.fact_daily_revenue
+    fact.write.format("noop").mode("overwrite").save()
+    plan = plan_of(fact)
+    assert plan.count("BroadcastHashJoin") == 3
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
