@@ -17,27 +17,55 @@ from pyspark.sql import DataFrame, functions as F
 from marquee.operators.scratch import Scratch
 
 
-def connected_components(members: DataFrame, max_iterations: int = 200) -> DataFrame:
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Component of every node of an undirected graph: the smallest node id reachable.
+
+    ``edges`` has columns ``a`` and ``b``; edges with a NULL end are ignored.
+    Returns ``node`` and ``component``. Each round points every node at its
+    smallest neighbour, follows the pointers to their end by doubling, and
+    keeps only the edges between different ends, so that rounds and doublings
+    grow with the logarithm of the longest path. It runs until no edge is left.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    edges = scratch.save(edges.where("a is not null and b is not null").select("a", "b").distinct(), "edges")
+    found = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = scratch.save(both.groupBy("a").agg(F.min("b").alias("b"))
+                            .select(F.col("a").alias("node"), F.least("a", "b").alias("end")), "ends", rolling=True)
+        while True:
+            onward = ends.select(F.col("node").alias("end"), F.col("end").alias("onward"))
+            jumped = scratch.save(ends.join(onward, "end").select("node", F.col("onward").alias("end"),
+                                                                  (F.col("onward") != F.col("end")).alias("moved")), "ends", rolling=True)
+            moved = not jumped.where("moved").isEmpty()
+            ends = jumped.select("node", "end")
+            if not moved:
+                break
+        if found is None:
+            found = ends.select("node", F.col("end").alias("component"))
+        else:
+            step = ends.select(F.col("node").alias("component"), "end")
+            found = found.join(step, "component", "left").select("node", F.coalesce("end", "component").alias("component"))
+        found = scratch.save(found, "found")
+        start, target = (ends.select(F.col("node").alias(side), F.col("end").alias(f"{side}_end")) for side in "ab")
+        edges = scratch.save(edges.join(start, "a").join(target, "b").where("a_end <> b_end")
+                             .select(F.col("a_end").alias("a"), F.col("b_end").alias("b")).distinct(), "edges")
+        if edges.isEmpty():
+            return found
+        scratch.release(keep_last=1)
+
+
+def connected_components(members: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared groups.
 
     ``members`` has columns ``group`` and ``node``. Returns ``node``,
-    ``component`` and ``size`` (nodes in the component). Min-label
-    propagation: a group takes the least label of its nodes, a node the
-    least label of its groups, until nothing changes.
+    ``component`` and ``size`` (nodes in the component). Nodes of a group are
+    linked through its smallest node, never as pairs.
     """
-    scratch = Scratch(members.sparkSession, "components")
-    members = scratch.save(members.select("group", "node").distinct(), "members")
-    labels = scratch.save(members.select("node").distinct().withColumn("label", F.col("node")), "labels")
-    for _ in range(max_iterations):
-        group_label = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        new = scratch.save(members.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("label")), "labels", rolling=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
-        labels = new
-        scratch.release(keep_last=3)
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    first = members.groupBy("group").agg(F.min("node").alias("a"))
+    labels = components_of_edges(members.join(first, "group").select("a", F.col("node").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,

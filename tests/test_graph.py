@@ -46,6 +46,13 @@ def test_components_match_union_find(spark, sf001):
     assert got == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    names = [f"p{i * 389 % 1000:03d}" for i in range(1000)]
+    rows = [(i, name) for i in range(999) for name in names[i:i + 2]] + [(2000, "zz"), (2001, None)]
+    found = connected_components(spark.createDataFrame(rows, "group int, node string")).collect()
+    assert {r["node"]: (r["component"], r["size"]) for r in found} == {**{n: ("p000", 1000) for n in names}, "zz": ("zz", 1)}
+
+
 def test_pagerank_matches_power_iteration(spark):
     # A small made-up credit graph: three film rows, one of them twice, and a loner.
     groups = [["a", "b", "c"], ["a", "b", "c"], ["c", "d"], ["e"]]
