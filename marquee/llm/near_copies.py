@@ -148,7 +148,8 @@ def group_near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
         .select("centre", "node")
     )
     involved = families.select("node").union(families.select("centre")).distinct()
-    texts = scratch.save(docs.join(involved, docs["doc_id"] == involved["node"], "left_semi")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = scratch.save(docs.join(involved.hint("merge"), docs["doc_id"] == involved["node"], "left_semi")
                          .select(F.col("doc_id").alias("node"), "text"), "texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
