@@ -14,21 +14,17 @@ from marquee.llm import benchmark, language, mixing, near_copies, passages
 from marquee.operators.scratch import Scratch
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones, which are saved so that their size is known."""
-    rejected = Scratch(docs.sparkSession, "rejected").save(rejected.select("doc_id").distinct(), "ids")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, or no letter in it."""
     found = language.identify(docs, language.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, near_copies.group_near_copies(docs).where("not kept"))
+    dropped = near_copies.group_near_copies(docs).where("not kept").select("doc_id")
+    # A large share of all ids, so never broadcast.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +36,10 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    leaks = benchmark.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    # Saved, so that Spark knows how few ids there are and need not shuffle the texts.
+    leaks = Scratch(spark, "leaks").save(leaks.select("doc_id").distinct(), "ids")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

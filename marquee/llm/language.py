@@ -14,12 +14,12 @@ one. A cut adds at most one phrase per piece, the same for every language.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marquee.llm.arrays import mapped, publish
 from marquee.session import ship_package
@@ -157,32 +157,29 @@ def _entropies(texts: list[str], arrays: dict[str, np.ndarray], sizes: list[int]
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every whole text: ``doc_id, lang_pred, score``.
+    """The documents with the language of their whole text, ``lang_pred``, and its ``score``.
 
     ``score`` compares the winner's entropy over one word's length (six
     characters) with those of all languages, from 0 to 1. A text that is NULL,
     empty or without a letter gets ``und`` and score 0, as does every text if
-    the model knows no language. Every input row gives one output row; other
-    columns are ignored.
+    the model knows no language. Input columns named like the two new ones are
+    replaced; rows stay as they are otherwise.
     """
     ship_package(documents.sparkSession)
     parts = ("alphabet", *(f"table{k}" for k in range(len(model.languages))))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = mapped(model.name, parts) if model.languages else {}
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            readable = [i for i, has in enumerate(batch.column(2).to_pylist()) if has and model.languages]
-            if readable:
-                bits = _entropies([texts[i] for i in readable], arrays, model.sizes)
-                best = bits.argmin(1)
-                sure = 1 / np.exp2(6 * (bits.min(1)[:, None] - bits)).sum(1)
-                for i, k, score in zip(readable, best.tolist(), sure.tolist()):
-                    found[i], scores[i] = model.languages[k], score
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"])
-
-    rows = documents.select("doc_id", "text", F.col("text").rlike(r"\p{L}").alias("letters"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")
+    @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    def judge(text: pa.Array, letters: pa.Array) -> pa.Array:
+        found, scores = [UNKNOWN] * len(text), [0.0] * len(text)
+        readable = [i for i, has in enumerate(letters.to_pylist()) if has and model.languages]
+        if readable:
+            bits = _entropies(text.take(pa.array(readable)).to_pylist(), mapped(model.name, parts), model.sizes)
+            sure = 1 / np.exp2(6 * (bits.min(1)[:, None] - bits)).sum(1)
+            for i, k, score in zip(readable, bits.argmin(1).tolist(), sure.tolist()):
+                found[i], scores[i] = model.languages[k], score
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    names = [f"`{name}`" for name in documents.columns if name.lower() not in ("lang_pred", "score")]
+    verdict = judge("text", F.col("text").rlike(r"\p{L}")).alias("verdict")
+    rows = documents.select(F.struct(*names).alias("document"), verdict)
+    return rows.select(*[f"document.{name}" for name in names], "verdict.*")
