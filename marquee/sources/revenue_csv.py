@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.schemas import REVENUE_COLUMNS
 
-# Commas followed by an even number of double quotes up to the end of the
-# line are outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside quotes while a line is split; a line holds no line feed of its own.
+SEPARATOR = "\n"
 FIELDS = ["id", "date", "title", "revenue", "theaters", "distributor"]
 REASONS = ["bad_quote", "field_count", "bad_date", "bad_revenue"]
 
@@ -64,7 +63,7 @@ def parse_revenue_lines(lines: DataFrame) -> DataFrame:
     base = ["file_name", "line_number", "line", "received_at"]
     data = lines.where((F.col("line_number") != 1) & (F.col("line") != ""))
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    split = _once(data, base, (quotes % 2 == 1).alias("_odd"), F.split("line", FIELD_SPLIT, -1).alias("_fields"))
+    split = _once(data, base, (quotes % 2 == 1).alias("_odd"), _fields(F.col("line")).alias("_fields"))
     raw = split.select(*base, "_odd", F.size("_fields").alias("_n"),
                        *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_raw_{name}") for i, name in enumerate(FIELDS)])
     texts = _once(raw, base + ["_odd", "_n"], *[_unquote_named(f"_raw_{name}").alias(name) for name in FIELDS])
@@ -94,9 +93,16 @@ def parse_revenue_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields(line: Column) -> Column:
+    """Fields of a line: of its pieces between double quotes, every other one lies outside quotes."""
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), SEPARATOR, -1)
+
+
 def _unquote_named(name: str) -> Column:
     field = F.col(name)
-    quoted = field.rlike('^"[\\s\\S]*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.replace(F.expr(f"substring(`{name}`, 2, length(`{name}`) - 2)"), F.lit('""'), F.lit('"'))
     text = F.when(quoted, inner).otherwise(field)
     return F.when(text != "", text)

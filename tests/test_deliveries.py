@@ -157,3 +157,15 @@ def test_loose_title_match_matches_python(spark, sf001):
             want |= {(t, f) for f in by_key.get(k, ())}
     got = {tuple(r) for r in loose_title_match(raw.revenues, raw.film).collect()}
     assert got == want
+
+
+def test_very_long_quoted_fields(spark):
+    import datetime as dt
+
+    quotes = '""' * 20_000
+    lines = [("drop/y.csv", 2, f'b1,2025-01-02,"a,{quotes},z",10,5,North', dt.datetime(2025, 1, 3)),
+             ("drop/y.csv", 3, f'b2,2025-01-02,"a,{quotes},z,10,5,North', dt.datetime(2025, 1, 3))]
+    frame = spark.createDataFrame(lines, REVENUE_CSV_SCHEMA)
+    good = RC.load_revenue_csv(frame).collect()
+    assert [(r["id"], r["title"]) for r in good] == [("b1", "a," + '"' * 20_000 + ",z")]
+    assert [(r["line_number"], r["reason"]) for r in RC.revenue_line_quarantine(frame).collect()] == [(3, "bad_quote")]
