@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marquee.functions import list_items, rating_score
-from marquee.functions.numeric import SCORE_TYPE, mean_rounded_half_away, mean_tenths_half_up
+from marquee.functions.numeric import mean_rounded_half_away, mean_tenths_half_up
 from marquee.plans.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def _people(wh: Warehouse) -> DataFrame:
 
 def film_rating_stats(wh: Warehouse) -> DataFrame:
     """Per film key: exact score sum, scored rows, rows with a source, all rating rows."""
-    score = rating_score("value").cast(SCORE_TYPE)
+    score = rating_score("value")
     return wh.fact_rating.groupBy("dim_film_id").agg(
         F.sum(score).alias("score_total"),
         F.count(score).alias("scored"),
