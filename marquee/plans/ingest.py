@@ -65,8 +65,14 @@ def fetch_metadata(pending: DataFrame, lookups: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _document(body: Column) -> Column:
-    """The body parsed as a JSON value (NULL when it is not complete JSON)."""
-    return F.try_parse_json(body)
+    """The body parsed as a JSON value (NULL when it is not exactly one complete value).
+
+    The parser stops after the first value. Text behind it shows when the body
+    is set inside an array and before another key: one of the two then breaks.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    ended = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit(',"end":1}'))), "$.end", "int") == 1
+    return F.when(alone & ended, F.try_parse_json(body))
 
 
 def _is_object(doc: Column) -> Column:

@@ -121,3 +121,13 @@ def test_ingest_pass_with_live_fetcher(spark, sf001, scratch):
 def fake_not_found(title, timeout):
     # A made-up service answer: every title is unknown.
     return json.dumps({"Response": "False", "Error": "Movie not found!"})
+
+
+def test_only_one_complete_document_is_accepted(spark):
+    good = RESPONSES["Orbit"]
+    bodies = [good, f" {good}\n", f"{good} tail", f"{good}{good}", f"{good},{good}", good[:-1], f"{good}]", f'{good},"end":1', "[1]", f"{good}}}"]
+    lookups = spark.createDataFrame([(i, "Orbit", None, body, None) for i, body in enumerate(bodies)],
+                                    "request_id long, requested_title string, fetched_at timestamp, body string, error string")
+    assert {r["request_id"] for r in I.read_films_json(lookups).collect()} == {0, 1}
+    assert {r["request_id"]: r["status"] for r in I.parse_responses(lookups).collect()} == {
+        i: "ok" if i < 2 else "malformed" for i in range(len(bodies))}
