@@ -11,9 +11,15 @@ from __future__ import annotations
 from importlib import resources
 
 
+SHARED = "_warehouse.sql"
+
+
 def reference_sql(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The definition of a job, with the warehouse tables in front where its first line asks for them."""
+    folder = resources.files(__name__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    return folder.joinpath(SHARED).read_text() + text if SHARED in text.partition("\n")[0] else text
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and p.name != SHARED)
