@@ -18,7 +18,6 @@ from marquee.plans import quality as Q
 from marquee.plans import refresh as R
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
-from marquee.operators.scratch import Scratch
 from marquee.schemas import RAW_SCHEMAS
 from marquee.session import work_folder
 from marquee.sources import revenue_csv as RC
@@ -34,33 +33,10 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
-# Above this input size (bytes on disk) the film dimension and the spelling and
-# distributor maps are saved before the revenue join: a shuffle of the revenue
-# rows then costs more than writing those small tables.
-SAVE_DIMENSIONS_ABOVE = 256 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads, from file metadata (no job is run)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
 def warehouse(spark: SparkSession, data_dir: str) -> W.Warehouse:
-    """The warehouse over a data folder.
-
-    For large revenue inputs the film dimension and the small maps are saved
-    once under the checkpoint folder (see :func:`marquee.plans.warehouse.build_warehouse`).
-    """
+    """The warehouse over a data folder; a table's plan is built when it is first used."""
     raw = raw_tables(spark, data_dir)
-    revenues = raw.revenues
-    save = Scratch(spark, "warehouse").save if input_bytes(spark, revenues) > SAVE_DIMENSIONS_ABOVE else None
-    return W.build_warehouse(raw.film, revenues, save=save)
+    return W.build_warehouse(raw.film, raw.revenues)
 
 
 # --- warehouse tables -------------------------------------------------------
@@ -199,11 +175,15 @@ def film_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.film_duplicate_report(raw_tables(spark, data_dir).film)
 
 
-def raw_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    """A fresh work store whose tables start as the raw tables of ``data_dir``."""
+def raw_store(spark: SparkSession, data_dir: str, job: str, folder: str | None = None) -> TableStore:
+    """A store whose tables start as the raw tables of ``data_dir``.
+
+    It lies in ``folder``, where a later run finds what an earlier one saved,
+    or in a fresh work folder.
+    """
     raw = raw_tables(spark, data_dir)
     seeds = {name: raw.path(name) for name in RAW_SCHEMAS}
-    return TableStore(spark, work_folder(spark, job), seeds=seeds, schemas=RAW_SCHEMAS)
+    return TableStore(spark, folder or work_folder(spark, job), seeds=seeds, schemas=RAW_SCHEMAS)
 
 
 def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,38 +369,39 @@ def export_revenue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.export_revenue_tracker(warehouse(spark, data_dir), work_folder(spark, "export_revenue_tracker"))
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = raw_store(spark, data_dir, "nightly_refresh")
-    return R.nightly_refresh(store, run_id="nightly")
+def nightly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, run_id: str = "nightly") -> DataFrame:
+    """The scheduled run; with the same ``folder`` and ``run_id`` it resumes where an earlier one stopped."""
+    return R.nightly_refresh(raw_store(spark, data_dir, "nightly_refresh", folder), run_id)
 
 
 # --- streaming --------------------------------------------------------------------
+# Each stream keeps its progress in ``folder``: started again there, it goes on with what is new.
 
 def stream_source(spark: SparkSession, data_dir: str, table: str) -> str:
     """A path the file-stream source accepts for a raw table stored as a file or a folder."""
     return raw_tables(spark, data_dir).path(table) + "*"
 
 
-def streaming_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = raw_store(spark, data_dir, "streaming_lookup_status")
+def streaming_lookup_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_lookup_status", folder)
     return SL.streaming_lookup_status(spark, stream_source(spark, data_dir, "lookup_responses"), store,
                                       store.root + "/_checkpoint")
 
 
-def streaming_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = raw_store(spark, data_dir, "streaming_title_totals")
+def streaming_title_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_title_totals", folder)
     return ST.streaming_title_totals(spark, stream_source(spark, data_dir, "revenue_csv"), store,
                                      store.root + "/_checkpoint")
 
 
-def streaming_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_folder(spark, "streaming_daily_revenue_late")
+def streaming_daily_revenue_late(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    out = folder or work_folder(spark, "streaming_daily_revenue_late")
     return SD.streaming_daily_revenue_late(spark, stream_source(spark, data_dir, "revenue_csv"), out,
                                            out + "/_checkpoint")
 
 
-def streaming_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = raw_store(spark, data_dir, "streaming_revenue_ingest")
+def streaming_revenue_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    store = raw_store(spark, data_dir, "streaming_revenue_ingest", folder)
     return SR.streaming_revenue_ingest(spark, stream_source(spark, data_dir, "revenue_csv"), store,
                                        store.root + "/_checkpoint")
 

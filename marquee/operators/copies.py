@@ -16,17 +16,13 @@ def expand_copies(df: DataFrame, count_col: str, copy_col: str = "copy", block:
     Adds ``copy_col`` numbered 1..count within each input row. The input is
     usually the result of ``groupBy(all columns).count()``, which is computed
     with map-side partial aggregation and is therefore safe for hot groups.
-    Rows standing for at most ``block`` copies are expanded where they are;
-    larger ones are first cut into blocks that are spread over tasks.
+    Every row is cut into blocks of copies, and the blocks are spread over tasks.
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
     cnt = F.col(count_col)
-    small = df.where(cnt <= block).withColumn(copy_col, F.explode(F.sequence(F.lit(1).cast("long"), cnt)))
-    blocks = df.where(cnt > block).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((cnt - 1) / block).cast("long"))))
+    blocks = df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((cnt - 1) / block).cast("long"))))
     spread = blocks.repartition(parts)
     first = F.col("_block") * block + 1
     last = F.least(cnt, (F.col("_block") + 1) * block)
-    large = spread.withColumn(copy_col, F.explode(F.sequence(first, last))).drop("_block")
-    return small.unionByName(large)
+    return spread.withColumn(copy_col, F.explode(F.sequence(first, last))).drop("_block")

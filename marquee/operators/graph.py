@@ -113,5 +113,7 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tolerance:
             delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
             if delta is None or delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     total = ranks.agg(F.sum("rank").alias("t")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marquee.functions import clean_title, list_items, normalize_rating, parse_int, rating_score
 from marquee.functions.unicode import casefold_spaces
 from marquee.plans import views as V
-from marquee.plans.warehouse import Warehouse, matched_revenues
+from marquee.plans.warehouse import Warehouse
 
 
 def _genres(wh: Warehouse) -> DataFrame:
@@ -92,8 +92,9 @@ def revenue_tracker_by(wh: Warehouse, start: dt.date | str | None = None, end: d
     revenue = F.coalesce(F.col("revenue"), F.lit(0))
     films = wh.dim_film.select(F.col("id").alias("dim_film_id"), F.col("title").alias("_film_title"), "title", "type", "year")
     if wh.revenues is not None:
-        rows = matched_revenues(in_range(wh.revenues), wh.spellings).groupBy("date", "_clean_title", "distributor").agg(
-            F.sum(theaters).alias("theaters"), F.sum(revenue).alias("revenue"))
+        rows = in_range(wh.revenues).where(F.col("distributor").isNotNull()).groupBy("date", "title", "distributor").agg(
+            F.sum(theaters).alias("theaters"), F.sum(revenue).alias("revenue")
+        ).select("date", "distributor", "theaters", "revenue", clean_title("title").alias("_clean_title"))
         joined = rows.join(films, F.col("_clean_title") == F.col("_film_title"))
     else:
         dist = wh.dim_distributor.select(F.col("id").alias("dim_distributor_id"), "distributor")
@@ -158,11 +159,9 @@ def distributor_monthly_share(revenues: DataFrame) -> DataFrame:
 def approx_distinct_titles_per_day(revenues: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct cleaned titles per reported day (HyperLogLog++).
 
-    Titles are cleaned once per distinct spelling and joined back to the rows.
+    Titles are cleaned once per day and distinct spelling.
     """
-    spellings = revenues.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
-        "_clean_title", clean_title("title"))
-    rows = revenues.join(spellings, "title", "left")
+    rows = revenues.select("date", "title").distinct().select("date", clean_title("title").alias("_clean_title"))
     return rows.groupBy("date").agg(F.approx_count_distinct("_clean_title", rsd).cast("long").alias("titles_approx"))
 
 
@@ -184,8 +183,8 @@ def heavy_hitter_titles(revenues: DataFrame, share: float = 0.01) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def top_titles_per_month(wh: Warehouse, k: int = 10) -> DataFrame:
-    """The k highest-earning titles of each month, ties by title."""
-    monthly = wh.title_daily().groupBy(F.trunc("date", "month").alias("month"), "title").agg(
+    """The k highest-earning titles of each month, ties by title; undated figures belong to no month."""
+    monthly = wh.title_daily().where(F.col("date").isNotNull()).groupBy(F.trunc("date", "month").alias("month"), "title").agg(
         F.sum("revenue").alias("revenue"))
     w = Window.partitionBy("month").orderBy(F.desc("revenue"), F.asc("title"))
     ranked = monthly.withColumn("rank", F.row_number().over(w))
@@ -265,20 +264,19 @@ def weekday_revenue_share(wh: Warehouse) -> DataFrame:
 def distributor_portfolio(revenues: DataFrame) -> DataFrame:
     """Per distributor, spelling variants merged: variants, titles, days, rows and revenue.
 
-    Names are merged by case folding and whitespace folding (computed once
-    per distinct spelling). titles counts distinct cleaned titles, days
+    Names are merged by case folding and whitespace folding. titles counts distinct cleaned titles, days
     distinct dates; revenue skips NULLs.
     """
-    rows = revenues.where(F.col("distributor").isNotNull())
+    # Distinct counts repeat every row they see, so rows are first reduced to what is counted.
+    rows = revenues.where(F.col("distributor").isNotNull()).groupBy("distributor", "title", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
     names = rows.select("distributor").distinct().withColumn("name", casefold_spaces("distributor"))
-    spellings = rows.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
-        "_clean_title", clean_title("title"))
-    tagged = rows.join(names, "distributor").join(spellings, "title", "left")
+    tagged = rows.withColumn("_clean_title", clean_title("title")).join(names, "distributor")
     return tagged.groupBy("name").agg(
         F.countDistinct("distributor").alias("variants"),
         F.countDistinct("_clean_title").alias("titles"),
         F.countDistinct("date").alias("days"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("n").alias("rows"),
         F.sum("revenue").alias("revenue"),
     )
 

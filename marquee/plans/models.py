@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, Imputer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -134,17 +134,21 @@ def rating_features(film: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(reg: float, people_min_df: float = 10.0) -> Pipeline:
+def _features() -> Pipeline:
+    """Feature vectors; tokens are hashed, so no vocabulary is gathered or cut short."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="token_vec", minDF=2.0, binary=True),
-        CountVectorizer(inputCol="people", outputCol="people_vec", minDF=people_min_df, binary=True),
+        HashingTF(inputCol="tokens", outputCol="token_vec", binary=True),
+        HashingTF(inputCol="people", outputCol="people_vec", binary=True),
         Imputer(inputCols=["runtime", "year"], outputCols=["runtime_f", "year_f"], strategy="median"),
         VectorAssembler(inputCols=["token_vec", "people_vec", "runtime_f", "year_f"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                         standardization=True, maxIter=100),
     ])
 
 
+def _ridge(strength: float) -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol="label", regParam=strength, elasticNetParam=0.0,
+                            standardization=True, maxIter=100)
+
+
 def _rmse(predictions: DataFrame) -> float:
     return predictions.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)))).first()[0]
 
@@ -159,11 +163,12 @@ def rating_from_metadata_model(film: DataFrame, test_digits: str = "01") -> Data
     """
     rows = rating_features(film).where(F.col("label").isNotNull())
     is_test = F.substring("imdbID", -1, 1).isin(*list(test_digits))
-    train = rows.where(~is_test | F.col("imdbID").isNull()).cache()
-    test = rows.where(is_test)
+    train = rows.where(~is_test | F.col("imdbID").isNull())
+    features = _features().fit(train)
+    train = features.transform(train).cache()
     inner_fit, inner_val = train.randomSplit([0.8, 0.2], seed=7)
-    best = min(REG_PARAMS, key=lambda r: _rmse(_pipeline(r).fit(inner_fit).transform(inner_val)))
-    model = _pipeline(best).fit(train)
+    best = min(REG_PARAMS, key=lambda strength: _rmse(_ridge(strength).fit(inner_fit).transform(inner_val)))
+    model = _ridge(best).fit(train)
     train.unpersist()
-    scored = model.transform(test)
+    scored = model.transform(features.transform(rows.where(is_test)))
     return scored.select("imdbID", "title", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))

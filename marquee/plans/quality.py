@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marquee.functions import clean_title, parse_int, rating_format, strip_ws
 from marquee.functions.unicode import casefold_spaces, nfkc_casefold_spaces
-from marquee.plans.warehouse import Warehouse, matched_revenues
+from marquee.plans.warehouse import Warehouse
 from marquee.schemas import FILM_TEXT_COLUMNS, REVENUE_COLUMNS
 
 REVENUE_ISSUES = [
@@ -52,9 +52,7 @@ def revenue_row_checks(revenues: DataFrame) -> DataFrame:
 def unmatched_reasons(revenues: DataFrame, film: DataFrame) -> DataFrame:
     """Every revenue row with its cleaned title and reason: null_distributor, unknown_title or matched."""
     titles = film.where(F.col("Title").isNotNull()).select(F.col("Title").alias("_ft")).distinct().withColumn("_known", F.lit(True))
-    spellings = revenues.where(F.col("title").isNotNull()).select("title").distinct().withColumn(
-        "_clean_title", clean_title("title"))
-    rows = revenues.join(spellings, "title", "left")
+    rows = revenues.withColumn("_clean_title", clean_title("title"))
     joined = rows.join(titles, F.col("_clean_title") == F.col("_ft"), "left")
     reason = (
         F.when(F.col("distributor").isNull(), F.lit("null_distributor"))
@@ -100,7 +98,8 @@ def title_fanout_report(revenues: DataFrame, film: DataFrame) -> DataFrame:
     """Titles held by several film rows and how many fact rows their revenue becomes."""
     films = film.where(F.col("Title").isNotNull()).groupBy(F.col("Title").alias("title")).agg(F.count(F.lit(1)).alias("films"))
     shared = films.where(F.col("films") >= 2)
-    revenue_rows = matched_revenues(revenues).groupBy("_clean_title").agg(F.count(F.lit(1)).alias("revenue_rows"))
+    spellings = revenues.where(F.col("distributor").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    revenue_rows = spellings.groupBy(clean_title("title").alias("_clean_title")).agg(F.sum("n").alias("revenue_rows"))
     joined = shared.join(revenue_rows, F.col("title") == F.col("_clean_title"), "left")
     rr = F.coalesce(F.col("revenue_rows"), F.lit(0))
     return joined.select("title", "films", rr.alias("revenue_rows"), (F.col("films") * rr).alias("fact_rows"))

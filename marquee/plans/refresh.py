@@ -37,7 +37,7 @@ def refresh_warehouse(film: DataFrame, revenues: DataFrame, store) -> W.Warehous
         "dim_person": store.write(W.dim_person(film), "dim_person"),
         "dim_distributor": store.write(W.dim_distributor(revenues), "dim_distributor"),
     }
-    fact = W.fact_daily_revenue(revenues, dim_film).repartitionByRange("date").sortWithinPartitions("date")
+    fact = W.fact_daily_revenue(revenues, dim_film).repartitionByRange("date", "dim_film_id").sortWithinPartitions("date")
     dependants = {
         "film_genre": store.write(W.film_genre(film, dim_film), "film_genre"),
         "dim_director": store.write(W.dim_director(film, dim_film), "dim_director"),
@@ -66,6 +66,10 @@ def register_views(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     return _counts([(name, spark.table(name)) for name in V.VIEWS], "view_name")
 
 
+# Files that a month may be written to side by side.
+EXPORT_FILES = 16
+
+
 def export_revenue_tracker(wh: W.Warehouse, path: str) -> DataFrame:
     """Write the daily tracker as Parquet folders split by year and month.
 
@@ -75,7 +79,7 @@ def export_revenue_tracker(wh: W.Warehouse, path: str) -> DataFrame:
     tracker = V.revenue_tracker_view(wh)
     out = tracker.select(
         F.year("date").alias("year"), F.month("date").alias("month"), "date", "title", "theaters", "revenue")
-    (out.repartition("year", "month").write.mode("overwrite")
+    (out.repartition("year", "month", F.pmod(F.xxhash64("title"), F.lit(EXPORT_FILES))).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
     return read_revenue_tracker_export(wh.dim_film.sparkSession, path)
 
@@ -122,8 +126,8 @@ def nightly_refresh(store, run_id: str) -> DataFrame:
         refresh_warehouse(store.read("film"), store.read("revenues_per_day"), store)
         _mark_done(store, run_id, "rebuild")
     wh = saved_warehouse(store)
+    register_views(spark, wh)  # views live as long as a session, so every run publishes them
     if "publish" not in done:
-        register_views(spark, wh)
         _mark_done(store, run_id, "publish")
     raw = [(t, store.read(t)) for t in ["revenues_per_day", "film", "film_temp"]]
     report = _counts(raw + list(wh.tables().items()), "table_name")

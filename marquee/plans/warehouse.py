@@ -168,47 +168,16 @@ def dim_writer(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------
 
-def title_spellings(revenues: DataFrame) -> DataFrame:
-    """Each distinct raw title of rows with a distributor, with its cleaned form.
+def matched_revenues(revenues: DataFrame) -> DataFrame:
+    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title."""
+    rows = revenues.where(F.col("distributor").isNotNull() & F.col("title").isNotNull())
+    return rows.withColumn("_clean_title", clean_title("title"))
 
-    The title regex runs once per spelling; rows pick the cleaned title up
-    through an equi-join on the raw title, a hash probe per row.
-    """
-    spellings = revenues.where(F.col("distributor").isNotNull() & F.col("title").isNotNull()).select("title").distinct()
-    return spellings.select("title", clean_title("title").alias("_clean_title"))
-
-
-def matched_revenues(revenues: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
-    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title.
-
-    ``spellings`` is a saved :func:`title_spellings` table, if there is one.
-    """
-    rows = revenues.where(F.col("distributor").isNotNull())
-    return rows.join(title_spellings(revenues) if spellings is None else spellings, "title")
-
-
-def distributor_keys(revenues: DataFrame) -> DataFrame:
-    """Key of each distinct non-NULL distributor, hashed once per distributor."""
-    names = revenues.where(F.col("distributor").isNotNull()).select("distributor").distinct()
-    return names.select("distributor", distributor_key("distributor").alias("dim_distributor_id"))
 
-
-def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, spellings: DataFrame | None = None,
-                       distributors: DataFrame | None = None) -> DataFrame:
-    """Each revenue row with a distributor, once per film whose title equals its cleaned title.
-
-    Films are matched per distinct raw spelling first (a small table), then
-    joined to the rows on the raw title together with the distributor keys.
-    ``spellings`` and ``distributors`` are saved copies of
-    :func:`title_spellings` and :func:`distributor_keys`, if there are any.
-    """
-    films = _film_ids(dim_film_df)
-    spellings = title_spellings(revenues) if spellings is None else spellings
-    distributors = distributor_keys(revenues) if distributors is None else distributors
-    spelling_films = spellings.join(films, F.col("_clean_title") == F.col("_film_title"), "inner")
-    rows = revenues.where(F.col("distributor").isNotNull())
-    joined = rows.join(spelling_films.select("title", "dim_film_id"), "title").join(distributors, "distributor")
-    return joined.select("date", "dim_film_id", "dim_distributor_id", "theaters", "revenue")
+def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame) -> DataFrame:
+    """Each revenue row with a distributor, once per film whose title equals its cleaned title."""
+    joined = matched_revenues(revenues).join(_film_ids(dim_film_df), F.col("_clean_title") == F.col("_film_title"))
+    return joined.select("date", "dim_film_id", distributor_key("distributor").alias("dim_distributor_id"), "theaters", "revenue")
 
 
 def fact_rating(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
@@ -252,15 +221,13 @@ class Warehouse:
     number of films sharing a title is counted on the raw film rows.
     """
 
-    def __init__(self, revenues: DataFrame | None = None, spellings: DataFrame | None = None,
-                 film: DataFrame | None = None, **tables):
+    def __init__(self, revenues: DataFrame | None = None, film: DataFrame | None = None, **tables):
         unknown = set(tables) - set(TABLES)
         missing = set(TABLES) - set(tables)
         if unknown or missing:
             raise ValueError(f"warehouse tables: unknown {sorted(unknown)}, missing {sorted(missing)}")
         self._tables = dict(tables)
         self.revenues = revenues
-        self.spellings = spellings
         self.film = film
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -329,9 +296,11 @@ class Warehouse:
             )
         # Every film row sharing a title receives the same revenue rows, so the
         # per-title sums are the raw sums times the number of such films.
-        per_title = matched_revenues(self.revenues, self.spellings).groupBy("date", "_clean_title").agg(
-            F.sum(theaters).alias("_theaters"), F.sum(revenue).alias("_revenue")
-        )
+        # They are summed per raw title first, so that only distinct titles are cleaned.
+        by_spelling = self.revenues.where(F.col("distributor").isNotNull()).groupBy("date", "title").agg(
+            F.sum(theaters).alias("_theaters"), F.sum(revenue).alias("_revenue"))
+        per_title = by_spelling.groupBy("date", clean_title("title").alias("_clean_title")).agg(
+            F.sum("_theaters").alias("_theaters"), F.sum("_revenue").alias("_revenue"))
         films = self.dim_film if self.film is None else self.film.select(F.col("Title").alias("title"))
         copies = films.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_films"))
         joined = per_title.join(copies, F.col("_clean_title") == F.col("title"), "inner")
@@ -343,31 +312,13 @@ class Warehouse:
         )
 
 
-def build_warehouse(film: DataFrame, revenues: DataFrame,
-                    save: Callable[[DataFrame, str], DataFrame] | None = None) -> Warehouse:
-    """All ten tables as plans over the raw film and revenue tables.
-
-    ``save`` (e.g. :meth:`marquee.operators.scratch.Scratch.save`) writes the
-    film dimension and the small spelling and distributor maps once and
-    returns them read back. Every bridge, fact and view then reads the same
-    keyed films instead of recomputing them, and the planner sees the real
-    sizes: it broadcasts a map to the revenue join only when it is under the
-    broadcast threshold and otherwise shuffles, so the large revenue side is
-    not shuffled just to learn that the other side was small.
-    """
-    spellings = distributors = None
-    if save is not None:
-        keyed = save(dim_film(film), "dim_film")
-        spellings = save(title_spellings(revenues), "title_spellings")
-        distributors = save(distributor_keys(revenues), "distributor_keys")
-    else:
-        keyed = None
-
+def build_warehouse(film: DataFrame, revenues: DataFrame) -> Warehouse:
+    """All ten tables as plans over the raw film and revenue tables."""
     def films() -> DataFrame:
         return wh.dim_film
 
     wh = Warehouse(
-        dim_film=(lambda: dim_film(film)) if keyed is None else keyed,
+        dim_film=lambda: dim_film(film),
         dim_genre=lambda: dim_genre(film),
         dim_person=lambda: dim_person(film),
         dim_distributor=lambda: dim_distributor(revenues),
@@ -375,10 +326,9 @@ def build_warehouse(film: DataFrame, revenues: DataFrame,
         dim_director=lambda: dim_director(film, films()),
         dim_actor=lambda: dim_actor(film, films()),
         dim_writer=lambda: dim_writer(film, films()),
-        fact_daily_revenue=lambda: fact_daily_revenue(revenues, films(), spellings, distributors),
+        fact_daily_revenue=lambda: fact_daily_revenue(revenues, films()),
         fact_rating=lambda: fact_rating(film, films()),
         revenues=revenues,
-        spellings=spellings,
         film=film,
     )
     return wh

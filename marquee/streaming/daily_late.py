@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.schemas import REVENUE_CSV_SCHEMA
@@ -42,8 +43,7 @@ def _marks(files: list[tuple], kept_max: dict, start_max: dt.date | None, latene
     return marks
 
 
-def classify_batch(rows: DataFrame, prior_kept: DataFrame | None, lateness: int = 7,
-                   max_rounds: int = 1000) -> DataFrame:
+def classify_batch(rows: DataFrame, prior_kept: DataFrame | None, lateness: int = 7) -> DataFrame:
     """Rows of one batch (valid delivered rows) with ``status`` kept, late or repeat.
 
     The result is cached; the caller unpersists it once it has been written.
@@ -51,12 +51,12 @@ def classify_batch(rows: DataFrame, prior_kept: DataFrame | None, lateness: int
     spark = rows.sparkSession
     rows = rows.select(*ORDER, "id", "date", "revenue").cache()
     try:
-        return _classify(spark, rows, prior_kept, lateness, max_rounds)
+        return _classify(spark, rows, prior_kept, lateness)
     finally:
         rows.unpersist()
 
 
-def _classify(spark, rows: DataFrame, prior_kept: DataFrame | None, lateness: int, max_rounds: int) -> DataFrame:
+def _classify(spark, rows: DataFrame, prior_kept: DataFrame | None, lateness: int) -> DataFrame:
     files = [(r["received_at"], r["file_name"]) for r in
              rows.select("received_at", "file_name").distinct().orderBy("received_at", "file_name").collect()]
     if prior_kept is not None:
@@ -66,11 +66,11 @@ def _classify(spark, rows: DataFrame, prior_kept: DataFrame | None, lateness: in
         start_max, kept_ids = None, None
     guess = {(r["received_at"], r["file_name"]): r["d"] for r in
              rows.groupBy("received_at", "file_name").agg(F.max("date").alias("d")).collect()}
-    for _ in range(max_rounds):
+    while True:  # every round settles at least one more file
         marks = _marks(files, guess, start_max, lateness)
         mark_df = spark.createDataFrame(
             [(f[0], f[1], m) for f, m in marks.items()], "received_at timestamp, file_name string, mark date")
-        marked = rows.join(F.broadcast(mark_df), ["received_at", "file_name"])
+        marked = rows.join(mark_df, ["received_at", "file_name"])
         late = F.col("date").isNull() | (F.col("mark").isNotNull() & (F.col("date") < F.col("mark")))
         on_time = marked.where(~late)
         first = on_time.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_fid")).agg(
@@ -90,7 +90,6 @@ def _classify(spark, rows: DataFrame, prior_kept: DataFrame | None, lateness: in
             return classified
         classified.unpersist()
         guess = actual
-    raise RuntimeError("lateness marks did not settle")
 
 
 def daily_late_summary(log: DataFrame) -> DataFrame:
@@ -102,8 +101,18 @@ def daily_late_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def _saved_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The log of earlier batches; None before the first one has written it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def streaming_daily_revenue_late(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                 lateness: int = 7, files_per_batch: int | None = None) -> DataFrame:
+                                 lateness: int = 7, files_per_batch: int = 1000) -> DataFrame:
     """Run the stream over all available files; returns the daily summary.
 
     ``out`` receives ``classified`` (every delivered row with its status,
@@ -114,12 +123,8 @@ def streaming_daily_revenue_late(spark: SparkSession, source: str, out: str, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = delivered_rows(batch)
-        prior = None
-        try:
-            prior = spark.read.parquet(log_path).where((F.col("batch_id") < batch_id) & (F.col("status") == KEPT))
-        except Exception as exc:  # no earlier batch has written the log yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        log = _saved_log(spark, log_path)
+        prior = None if log is None else log.where((F.col("batch_id") < batch_id) & (F.col("status") == KEPT))
         judged = classify_batch(rows, prior, lateness)
         classified = judged.withColumn("batch_id", F.lit(batch_id))
         writer_opts = {"partitionOverwriteMode": "dynamic"}
@@ -131,8 +136,7 @@ def streaming_daily_revenue_late(spark: SparkSession, source: str, out: str, che
     query = (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    log = _saved_log(spark, log_path)
+    if log is None:
         log = spark.createDataFrame([], "date date, status string, revenue bigint")
     return daily_late_summary(log)

@@ -7,6 +7,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import ingest as I
 from marquee.plans import views as V
@@ -111,19 +112,6 @@ def test_keys_are_stable_across_builds(golden):
         assert as_set(getattr(wh, name)) == as_set(getattr(again, name)), name
 
 
-def test_saved_dimension_path_agrees(spark, sf001):
-    from marquee.operators.scratch import Scratch
-    from marquee.sources.raw import RawTables
-
-    raw = RawTables(spark, sf001)
-    lazy = W.build_warehouse(raw.film, raw.revenues)
-    saved = W.build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "golden-test").save)
-    for name in W.TABLES:
-        assert as_set(getattr(lazy, name)) == as_set(getattr(saved, name)), name
-    for name, view in V.VIEWS.items():
-        assert as_set(view(lazy)) == as_set(view(saved)), name
-
-
 def test_integrity_check_finds_broken_keys(golden, spark):
     from marquee.plans.quality import warehouse_integrity_check
 
@@ -137,3 +125,13 @@ def test_integrity_check_finds_broken_keys(golden, spark):
     assert got["orphan:film_genre.dim_film_id"] == 1 and got["orphan:film_genre.dim_genre_id"] == 1
     assert got["unique:dim_genre"] == 2
     assert sum(got.values()) == 4 and len(got) == 15
+
+
+def test_undated_figures_have_no_month(spark):
+    from marquee.plans.analytics import top_titles_per_month
+
+    film = spark.createDataFrame([("Harbor",)], "Title string")
+    film = film.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FILM_SCHEMA.fields if f.name != "Title"])
+    revenues = spark.createDataFrame([("1", D(2020, 1, 1), "Harbor", 5, "1", "North"), ("2", None, "Harbor", 7, "1", "North")],
+                                     "id string, date date, title string, revenue long, theaters string, distributor string")
+    assert as_set(top_titles_per_month(W.build_warehouse(film, revenues))) == Counter([(D(2020, 1, 1), 1, "Harbor", 5)])

@@ -35,13 +35,13 @@ def test_revenue_scan_reads_only_needed_columns(spark, sf001):
     assert scans and all("id:" not in s for s in scans)
 
 
-def test_fact_streams_revenue_through_broadcasts_when_maps_are_saved(spark, sf001):
-    from marquee.operators.scratch import Scratch
+def test_a_dimension_needs_no_job_and_no_revenue(spark, sf001):
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    plan = plan_of(jobs.dim_genre(spark, sf001))
+    assert "revenues_per_day" not in plan and "film.parquet" in plan
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) == before
 
-    raw = RawTables(spark, sf001)
-    wh = build_warehouse(raw.film, raw.revenues, save=Scratch(spark, "plan-test").save)
-    fact = wh.fact_daily_revenue
-    fact.write.format("noop").mode("overwrite").save()
-    plan = plan_of(fact)
-    assert plan.count("BroadcastHashJoin") == 3
-    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+def test_tracker_cleans_titles_after_summing(spark, sf001):
+    plan = plan_of(jobs.revenue_tracker_view(spark, sf001))
+    assert plan.count("revenues_per_day") <= 2

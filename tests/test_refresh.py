@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import refresh as R
@@ -56,3 +57,25 @@ def test_nightly_rerun_resumes(spark, sf001, scratch):
     second = counts(R.nightly_refresh(store, "night-1"), "table_name")
     assert second == first and store.committed_path("film") == film_versions
     assert list(first)[:3] == ["revenues_per_day", "film", "film_temp"]
+
+
+def test_nightly_run_resumes_after_a_stop(spark, sf001, scratch, monkeypatch):
+    from marquee import jobs
+    from marquee.plans import refresh as R
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    folder = f"{scratch}/nightly"
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "refresh_warehouse", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.nightly_refresh(spark, sf001, folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "apply_deliveries", stop)  # finished before the stop, so not run again
+        patch.setattr(R, "ingest_increment", stop)
+        report = {r["table_name"]: r["rows"] for r in jobs.nightly_refresh(spark, sf001, folder).collect()}
+    assert report["fact_daily_revenue"] > 0
+    spark.catalog.dropTempView("revenue_for_genre")
+    jobs.nightly_refresh(spark, sf001, folder)
+    assert spark.table("revenue_for_genre").count() > 0
