@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from marquee.llm.arrays import mapped, publish
 from marquee.session import ship_package
 
 PIECE = 256
@@ -100,23 +100,29 @@ def phrases(pieces: np.ndarray, table: np.ndarray) -> np.ndarray:
     return count
 
 
-@dataclass
+@dataclass(frozen=True)
 class LanguageModel:
-    """Languages with the published automata of their samples."""
+    """Languages with the text sample that their automata are built from."""
 
-    languages: list[str]
-    sizes: list[int]
-    name: str | None
+    languages: tuple[str, ...]
+    samples: tuple[str, ...]
 
 
-def train(labelled: DataFrame, passages: int = 64, characters: int = 640) -> LanguageModel:
+@lru_cache(maxsize=2)
+def _automata(model: LanguageModel) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
+    """Alphabet, and automaton and sample size per language; built once per Python worker."""
+    alphabet = _alphabet(list(model.samples))
+    symbols = [_encode(sample, alphabet) for sample in model.samples]
+    return alphabet, [(automaton(s), len(s)) for s in symbols]
+
+
+def train(labelled: DataFrame, passages: int = 64, characters: int = 320) -> LanguageModel:
     """Learn the languages in column ``lang`` from column ``text``.
 
     The sample is bounded: at most ``passages`` passages of at most
     ``characters`` characters per language, from texts picked by hash. Rows
     without text, letters or language are left out.
     """
-    spark = labelled.sparkSession
     order = F.xxhash64("text")
     start = F.pmod(F.shiftrightunsigned(order, 20), F.greatest(F.length("text") - characters, F.lit(1))) + 1
     rows = (
@@ -126,23 +132,16 @@ def train(labelled: DataFrame, passages: int = 64, characters: int = 640) -> Lan
         .groupBy("lang", "slot").agg(F.min_by("passage", "order").alias("passage"))
         .orderBy("lang", "slot").collect()
     )
-    if not rows:
-        return LanguageModel([], [], None)
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["passage"])
-    arrays = {"alphabet": _alphabet([text for texts in samples.values() for text in texts])}
-    sizes = []
-    for k, texts in enumerate(samples.values()):
-        symbols = _encode("\n".join(texts), arrays["alphabet"])
-        arrays[f"table{k}"] = automaton(symbols)
-        sizes.append(len(symbols))
-    return LanguageModel(list(samples), sizes, publish(spark, "language-model", arrays))
+    return LanguageModel(tuple(samples), tuple(map("\n".join, samples.values())))
 
 
-def _entropies(texts: list[str], arrays: dict[str, np.ndarray], sizes: list[int]) -> np.ndarray:
+def _entropies(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Estimated bits per character of every text (rows) in every language (columns)."""
-    encoded = [_encode(text, arrays["alphabet"]) for text in texts]
+    alphabet, automata = _automata(model)
+    encoded = [_encode(text, alphabet) for text in texts]
     lengths = np.array([len(x) for x in encoded], np.int64)
     counts = -(-lengths // PIECE)
     pieces = np.full((int(counts.sum()), PIECE), _PAD, np.uint8)
@@ -151,8 +150,7 @@ def _entropies(texts: list[str], arrays: dict[str, np.ndarray], sizes: list[int]
         flat[at:at + len(symbols)] = symbols
         at += count * PIECE
     owner = np.repeat(np.arange(len(texts)), counts)
-    bits = [np.bincount(owner, phrases(pieces, arrays[f"table{k}"]), len(texts)) * np.log2(size + 1)
-            for k, size in enumerate(sizes)]
+    bits = [np.bincount(owner, phrases(pieces, table), len(texts)) * np.log2(size + 1) for table, size in automata]
     return np.stack(bits, 1) / np.maximum(lengths, 1)[:, None]
 
 
@@ -166,14 +164,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     replaced; rows stay as they are otherwise.
     """
     ship_package(documents.sparkSession)
-    parts = ("alphabet", *(f"table{k}" for k in range(len(model.languages))))
 
     @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
     def judge(text: pa.Array, letters: pa.Array) -> pa.Array:
         found, scores = [UNKNOWN] * len(text), [0.0] * len(text)
         readable = [i for i, has in enumerate(letters.to_pylist()) if has and model.languages]
         if readable:
-            bits = _entropies(text.take(pa.array(readable)).to_pylist(), mapped(model.name, parts), model.sizes)
+            bits = _entropies(text.take(pa.array(readable)).to_pylist(), model)
             sure = 1 / np.exp2(6 * (bits.min(1)[:, None] - bits)).sum(1)
             for i, k, score in zip(readable, bits.argmin(1).tolist(), sure.tolist()):
                 found[i], scores[i] = model.languages[k], score
