@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from marquee.session import ship_package
 
 PIECE = 256
+TEXTS = 500  # parsed at a time, which bounds a worker's memory
 LETTERS = 61
 UNKNOWN = "und"
 _OTHER, _RARE, _PAD = 0, 1, 2  # codes of non-letters, of letters outside the alphabet, and of padding
@@ -169,10 +170,11 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def judge(text: pa.Array, letters: pa.Array) -> pa.Array:
         found, scores = [UNKNOWN] * len(text), [0.0] * len(text)
         readable = [i for i, has in enumerate(letters.to_pylist()) if has and model.languages]
-        if readable:
-            bits = _entropies(text.take(pa.array(readable)).to_pylist(), model)
+        for start in range(0, len(readable), TEXTS):
+            some = readable[start:start + TEXTS]
+            bits = _entropies(text.take(pa.array(some)).to_pylist(), model)
             sure = 1 / np.exp2(6 * (bits.min(1)[:, None] - bits)).sum(1)
-            for i, k, score in zip(readable, bits.argmin(1).tolist(), sure.tolist()):
+            for i, k, score in zip(some, bits.argmin(1).tolist(), sure.tolist()):
                 found[i], scores[i] = model.languages[k], score
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 

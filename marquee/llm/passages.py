@@ -76,14 +76,14 @@ def _without(text: str, removed: np.ndarray) -> str:
     return b"".join(kept).rstrip().decode("utf-8", "surrogatepass")
 
 
-def _cut(text: str | None, starts: list[int] | None, copy: bool | None, length: int) -> tuple[str, int, int]:
+def _cut(text: str | None, starts: pa.Array | None, copy: bool | None, length: int) -> tuple[str, int, int]:
     """What stays of a text, its words, and how many of them went."""
     n = len(_encoded(text).split())
     if copy:
         return "", n, n
-    if not starts:
+    if starts is None:
         return text or "", n, 0
-    removed = _removed(np.array(starts), n, length)
+    removed = _removed(starts.to_numpy(), n, length)
     return _without(text, removed), n, int(removed.sum())
 
 
@@ -155,7 +155,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     @F.arrow_udf(result)
     def cut(text: pa.Array, starts: pa.Array, copy: pa.Array) -> pa.Array:
-        rows = [_cut(*row, length) for row in zip(text.to_pylist(), starts.to_pylist(), copy.to_pylist())]
+        rows = [_cut(own.as_py(), at.values, copied.as_py(), length) for own, at, copied in zip(text, starts, copy)]
         columns = zip(*rows) if rows else ((),) * 3
         return pa.StructArray.from_arrays(
             [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()))], result.names)
