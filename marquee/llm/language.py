@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from marquee.session import ship_package
+from marquee.llm.workers import prepare
 
 PIECE = 256
 TEXTS = 500  # parsed at a time, which bounds a worker's memory
@@ -164,7 +164,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     the model knows no language. Input columns named like the two new ones are
     replaced; rows stay as they are otherwise.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
 
     @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
     def judge(text: pa.Array, letters: pa.Array) -> pa.Array:

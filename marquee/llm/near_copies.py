@@ -24,9 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marquee.llm.words import WordHashes, shingles, spread
+from marquee.llm.workers import prepare
 from marquee.operators.graph import components_of_edges
 from marquee.operators.scratch import Scratch
-from marquee.session import ship_package
 
 SHINGLE = 5
 BANDS, ROWS, BITS = 32, 4, 4
@@ -105,7 +105,7 @@ def group_near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     each gives an output row. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare(spark)
     scratch = Scratch(spark, "near-copies")
     docs = documents.select("doc_id", "text")
     key = docs.schema[0].dataType.simpleString()

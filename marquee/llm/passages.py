@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.llm.words import WordHashes, run_hashes
+from marquee.llm.workers import prepare
 from marquee.operators.scratch import Scratch
-from marquee.session import ship_package
 
 PREFIX = 16
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -103,7 +103,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     two counts are replaced.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare(spark)
     scratch = Scratch(spark, "passages")
     docs = documents.select("doc_id", "text")
     key = docs.schema[0].dataType.simpleString()

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from marquee.session import ship_package
+from marquee.llm.workers import prepare
 
 FEATURES = (
     "log_words", "mean_word_length", "upper_share", "digit_share", "symbol_share", "exclamation_share",
@@ -148,7 +148,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = 20_000) -> Additi
     returned if nothing is left.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare(spark)
     chosen = (labels.where("quality is not null and doc_id is not null")
               .select("doc_id", F.col("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
@@ -173,7 +173,7 @@ def score(documents: DataFrame, model: AdditiveModel | None) -> DataFrame:
     Without a model every score is 0.5. Every input row gives one output row;
     other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

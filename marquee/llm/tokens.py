@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from marquee.session import ship_package
+from marquee.llm.workers import prepare
 
 # The split pattern of byte-level BPE vocabularies.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -71,7 +71,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 512) ->
     A NULL text counts as empty; every input row gives one output row, also
     with a NULL or repeated ``doc_id``. Other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(tokenizer_file)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from marquee.llm.arrays import mapped, publish
-from marquee.session import ship_package
+from marquee.llm.workers import prepare
 
 PARTS = ("digests", "starts", "texts", "blocked", "lengths")
 
@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
     Every input row gives one output row; other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare(spark)
     name = publish(spark, "url-rules", RuleArrays.build(rules).arrays)
     rest = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise(F.lit(""))
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
