@@ -17,6 +17,7 @@ from marquee.functions.film import (
     normalize_rating,
     rating_format,
     rating_score,
+    release_date,
     runtime_minutes,
     year_number,
 )
@@ -29,6 +30,6 @@ from marquee.functions.keys import surrogate_key
 __all__ = [
     "WHITESPACE", "clean_title", "list_items", "parse_int", "strip_ws",
     "box_office_amount", "normalize_rating", "rating_format",
-    "rating_score", "runtime_minutes", "year_number", "mean_tenths_half_up",
+    "rating_score", "release_date", "runtime_minutes", "year_number", "mean_tenths_half_up",
     "mean_rounded_half_away", "surrogate_key",
 ]

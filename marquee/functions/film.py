@@ -68,3 +68,15 @@ def rating_format(c) -> Column:
 def rating_score(c) -> Column:
     """Exact decimal score of a normalised value: the text before its first '/'."""
     return F.substring_index(_col(c), "/", 1).try_cast("decimal(38,9)")
+
+
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+
+
+def release_date(c) -> Column:
+    """Date of a text such as '05 Mar 2021'; any other text gives NULL."""
+    text = F.col(c) if isinstance(c, str) else c
+    day, month, year = (F.substring(text, start, size) for start, size in ((1, 2), (4, 3), (8, 4)))
+    number = ((F.instr(F.lit(MONTHS), month) + 2) / 3).cast("int").cast("string")
+    written = text.rlike(r"\A[0-9]{2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}\z")
+    return F.when(written, F.concat_ws("-", year, number, day).try_cast("date"))

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics as A
 from marquee.plans import deliveries as D
+from marquee.plans import film_matching as FM
 from marquee.plans import ingest as I
 from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import refresh as R
+from marquee.plans import restatements as RS
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
 from marquee.schemas import RAW_SCHEMAS
@@ -418,3 +420,25 @@ def distributor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_source_agreement(raw_tables(spark, data_dir).film)
+
+
+# --- one film per figure, aliases and restatements ------------------------------------
+
+def single_film_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return FM.single_film_daily_revenue(raw.revenues, raw.film)
+
+
+def title_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return FM.title_alias_resolution(raw.revenues, raw.film, raw_store(spark, data_dir, "title_alias_resolution"))
+
+
+def revenue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return RS.revenue_version_history(raw.revenues, raw.revenue_csv)
+
+
+def tracker_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return RS.tracker_change_report(raw.revenues, raw.revenue_csv, raw.film)

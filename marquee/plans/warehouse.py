@@ -168,16 +168,24 @@ def dim_writer(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------
 
-def matched_revenues(revenues: DataFrame) -> DataFrame:
-    """Revenue rows that can reach the fact (distributor set, title present), with the cleaned title."""
+def matched_revenues(revenues: DataFrame, known_title: Column | None = None) -> DataFrame:
+    """Revenue rows that can reach the fact (distributor set, title present), with the title to match.
+
+    That is the cleaned title, or ``known_title`` where it is given and not NULL.
+    """
     rows = revenues.where(F.col("distributor").isNotNull() & F.col("title").isNotNull())
-    return rows.withColumn("_clean_title", clean_title("title"))
+    cleaned = clean_title("title")
+    return rows.withColumn("_clean_title", cleaned if known_title is None else F.coalesce(known_title, cleaned))
 
 
-def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame) -> DataFrame:
-    """Each revenue row with a distributor, once per film whose title equals its cleaned title."""
-    joined = matched_revenues(revenues).join(_film_ids(dim_film_df), F.col("_clean_title") == F.col("_film_title"))
-    return joined.select("date", "dim_film_id", distributor_key("distributor").alias("dim_distributor_id"), "theaters", "revenue")
+def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, known_title: Column | None = None, *more: Column) -> DataFrame:
+    """Each revenue row with a distributor, once per film whose title equals its cleaned title.
+
+    ``known_title`` names the film title of rows whose own title is an alias;
+    ``more`` are further columns to keep.
+    """
+    joined = matched_revenues(revenues, known_title).join(_film_ids(dim_film_df), F.col("_clean_title") == F.col("_film_title"))
+    return joined.select("date", "dim_film_id", distributor_key("distributor").alias("dim_distributor_id"), "theaters", "revenue", *more)
 
 
 def fact_rating(film: DataFrame, dim_film_df: DataFrame) -> DataFrame:
