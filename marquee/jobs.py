@@ -146,13 +146,13 @@ def read_films_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_tables(spark, data_dir)
-    return I.append_films(I.fetch_metadata(I.pending_titles(raw.revenues, raw.film), raw.lookups))
+    """Land the documents found for pending titles in a fresh work store; returns the rows added."""
+    return I.land_films(raw_store(spark, data_dir, "append_films"), fetch_metadata(spark, data_dir))
 
 
 def promote_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_tables(spark, data_dir)
-    return I.promote_films(raw.film_temp, raw.film)
+    """Add new landed films to ``film`` in a fresh work store; returns the rows added."""
+    return I.promote_landed(raw_store(spark, data_dir, "promote_films"))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,10 @@ def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- delivered revenue files ------------------------------------------------------
 
 def load_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.load_revenue_csv(raw_tables(spark, data_dir).revenue_csv)
+    """Save the valid rows and the bad lines of all deliveries in a fresh work store; returns the valid rows."""
+    store = raw_store(spark, data_dir, "load_revenue_csv")
+    valid, _ = RC.load_deliveries(store, store.read("revenue_csv"))
+    return valid.drop("received_at")
 
 
 def revenue_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

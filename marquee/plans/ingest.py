@@ -274,6 +274,20 @@ def fetch_live(titles: DataFrame, fetch: Callable[[str, float], str], concurrenc
 # One pass against stored tables
 # --------------------------------------------------------------------------
 
+def land_films(store, fetched: DataFrame) -> DataFrame:
+    """Append the found documents of a pass to the stored ``film_temp``; returns the rows added."""
+    landed = store.write(append_films(fetched), "landed_films")
+    store.append(landed, "film_temp")
+    return landed
+
+
+def promote_landed(store) -> DataFrame:
+    """Append new landed films to the stored ``film``; returns the rows added, none when run again."""
+    promoted = store.write(promote_films(store.read("film_temp"), store.read("film")), "promoted_films")
+    store.append(promoted, "film")
+    return promoted
+
+
 def ingest_increment(store, responses: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Run one enrichment pass on the tables of ``store`` and return its report.
 
@@ -287,9 +301,8 @@ def ingest_increment(store, responses: Callable[[DataFrame], DataFrame] | None =
     pending = pending_titles(store.read("revenues_per_day"), store.read("film"))
     fetch = responses or (lambda titles: fetch_metadata(titles, store.read("lookup_responses")))
     fetched = store.write(fetch(pending), "fetched_responses")
-    landed = store.append(append_films(fetched), "film_temp")
-    promoted = promote_films(landed, store.read("film"))
-    store.append(promoted, "film")
+    land_films(store, fetched)
+    promote_landed(store)
     return store.write(pass_report(fetched), "ingest_report")
 
 
@@ -297,5 +310,5 @@ __all__ = [
     "pending_titles", "latest_responses", "fetch_metadata", "response_status", "decode_film",
     "classify_responses", "parse_responses", "read_films_json", "append_films", "promote_films", "ingest_report",
     "lookup_attempt_summary", "lookup_retry_queue", "landing_backlog", "film_duplicate_report",
-    "pass_report", "fetch_live", "ingest_increment",
+    "pass_report", "fetch_live", "land_films", "promote_landed", "ingest_increment",
 ]

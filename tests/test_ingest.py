@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from marquee.plans import ingest as I
-from marquee.schemas import FILM_SCHEMA
+from marquee.schemas import FILM_SCHEMA, RAW_SCHEMAS
 from marquee.sources.raw import RawTables
 from marquee.sources.store import TableStore
 
@@ -131,3 +131,14 @@ def test_only_one_complete_document_is_accepted(spark):
     assert {r["request_id"] for r in I.read_films_json(lookups).collect()} == {0, 1}
     assert {r["request_id"]: r["status"] for r in I.parse_responses(lookups).collect()} == {
         i: "ok" if i < 2 else "malformed" for i in range(len(bodies))}
+
+
+def test_landed_films_are_promoted_once(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)
+    store = TableStore(spark, scratch, seeds={t: raw.path(t) for t in RAW_SCHEMAS}, schemas=RAW_SCHEMAS)
+    before = store.read("film_temp").count(), store.read("film").count()
+    landed = I.land_films(store, I.fetch_metadata(I.pending_titles(raw.revenues, raw.film), raw.lookups)).count()
+    added = I.promote_landed(store).count()
+    assert landed > 0 and added > 0
+    assert (store.read("film_temp").count(), store.read("film").count()) == (before[0] + landed, before[1] + added)
+    assert I.promote_landed(store).count() == 0
