@@ -165,6 +165,22 @@ def test_benchmark_items_are_found_verbatim_and_with_other_values(spark):
     assert benchmark.find_leaks(frame.where("false"), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def leaks_of(spark, items, documents):
+    found = benchmark.find_leaks(spark.createDataFrame(list(enumerate(documents)), SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id): r.changed_slots for r in found.collect()}
+
+
+def test_benchmark_items_are_found_at_every_offset(spark):
+    # Made up for this test, as are the questions of the next two.
+    items = ["What is the capital city of Australia?", "Ali has 3 cats. Ben has 5 dogs. Cleo has 2 birds. How many pets are there?",
+             "Ali has 3 cats. Ben has 5 dogs. How many?", "Who wrote Hamlet?"]
+    held = [items[0], items[1].replace("Ali", "Zoe").replace("Ben", "Max").replace("Cleo", "Ida").replace("3", "4").replace("5", "9"),
+            "Zoe has 8 cats. Max has 6 dogs. How many?", items[3], items[0].lower()]
+    documents = [" ".join(["so"] * offset) + "\n" + text + " and so on" for text in held for offset in range(7)]
+    found = leaks_of(spark, items, [*documents, "Who wrote it? Hamlet.", "Max is here."])
+    assert {(7 * k + offset, k % 4) for k in range(5) for offset in range(7)} == set(found)
+
+
 def test_benchmark_leaks_equal_plain_search(spark, sf01):
     def letters(text):
         return " " + " ".join(re.findall(r"[^\W\d_]+|\d+", (text or "").lower())) + " "
