@@ -1,6 +1,7 @@
 """Find documents that hold benchmark questions, also with other names and numbers.
 
-Each word and number of a text has a value, its lower-case form, and a template, in which numbers, capitalised words and units
+A text is split into words and numbers once. Each of them has a value, its
+lower-case form, and a template, in which numbers, capitalised words and units
 after a number are typed placeholders. Every run of ``WINDOW`` words of a
 question is indexed by its values and by its templates, a shorter question as
 one run, and a document looks up the runs at each of its words. A run of
@@ -34,12 +35,13 @@ _OPENING = rf"((?:^|[^\p{{L}}\p{{N}},;\s])\s*)?({_WORD})"
 
 
 def parsed(text: Column) -> Column:
-    """The words of a text as two arrays, ``templates`` and ``values``."""
-    clean = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
-    marked = F.regexp_replace(F.regexp_replace(clean, r"\p{Lu}\p{Ll}+", NAME), r"\p{N}+(?:[.,]\p{N}+)*", NUMBER)
-    united = F.regexp_replace(F.lower(marked), rf"(?<={NUMBER}\s?)(?:{'|'.join(UNITS)})\b", UNIT)
-    return F.struct(F.regexp_extract_all(united, F.lit(rf"[{NUMBER}{NAME}{UNIT}]|\p{{L}}+"), F.lit(0)).alias("templates"),
-                    F.regexp_extract_all(F.lower(clean), F.lit(_WORD), F.lit(0)).alias("values"))
+    """The words of a text as two arrays of equal length, ``templates`` and ``values``."""
+    def both(line: Column) -> Column:
+        marked = F.regexp_replace(F.regexp_replace(line, r"(?<!\p{L})\p{Lu}+\p{Ll}\p{L}*", NAME), r"\p{N}[^ ]*", NUMBER)
+        united = F.regexp_replace(F.lower(marked), rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
+        return F.struct(*[F.array_remove(F.split(x, " "), "").alias(name) for x, name in ((united, "templates"), (F.lower(line), "values"))])
+
+    return let(F.array_join(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0)), " "), both)
 
 
 def _opens(text: Column) -> Column:

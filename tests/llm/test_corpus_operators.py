@@ -181,6 +181,12 @@ def test_benchmark_items_are_found_at_every_offset(spark):
     assert {(7 * k + offset, k % 4) for k in range(5) for offset in range(7)} == set(found)
 
 
+def test_words_before_a_benchmark_item_do_not_matter(spark):
+    item = "A farmer named Tom sells 12 apples for 3.50 dollars to Anna and then Tom buys 7 more apples from the market in Leeds."
+    before = ["We all like JavaScript here. ", "They asked McDonald, a PhD, on YouTube: ", "5 # @ % "]
+    assert leaks_of(spark, [item], [text + item for text in before]) == {(i, 0): 0 for i in range(3)}
+
+
 def test_benchmark_leaks_equal_plain_search(spark, sf01):
     def letters(text):
         return " " + " ".join(re.findall(r"[^\W\d_]+|\d+", (text or "").lower())) + " "
