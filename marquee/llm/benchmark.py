@@ -61,9 +61,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
 
     One row per document and item, for the place where most words agree:
     ``matched`` of the item's ``item_words`` words, at least ``min_words`` or
-    the whole item if that is shorter, and at least half of them words rather
-    than placeholders. ``changed_slots`` counts placeholders with another value
-    than in the item. Items without a word
+    the whole item if that is shorter. ``changed_slots`` counts placeholders
+    with another value than in the item; if there are any, at least half of the
+    matched words must be words rather than placeholders. Items without a word
     or number, NULL texts and rows with a NULL id match nothing; repeated rows
     count once. Other columns are ignored.
     """
@@ -100,7 +100,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
         .select("doc_id", "item_id", "item_words", "found.*")
     )
     enough = F.col("matched") >= F.least(F.lit(min_words), F.col("item_words"))
-    worded = 2 * F.col("slots") <= F.col("matched")
+    worded = (F.col("changed_slots") == 0) | (2 * F.col("slots") <= F.col("matched"))
     return (compared.where(enough & worded & F.col("consistent")).groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("matched", "item_words", "changed_slots"), F.struct("matched", -F.col("changed_slots"))).alias("best"))
             .select("doc_id", "item_id", "best.*"))

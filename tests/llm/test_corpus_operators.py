@@ -187,6 +187,12 @@ def test_words_before_a_benchmark_item_do_not_matter(spark):
     assert leaks_of(spark, [item], [text + item for text in before]) == {(i, 0): 0 for i in range(3)}
 
 
+def test_benchmark_items_of_mostly_numbers_are_found_word_for_word(spark):
+    item = "What number comes next in the series 2, 3, 5, 8, 12, 17, 23, 30, 38?"
+    other = "What number comes next in the series 1, 4, 6, 9, 13, 18, 24, 31, 39?"
+    assert leaks_of(spark, [item], ["Try this. " + item, "Try this. " + other]) == {(0, 0): 0}
+
+
 def test_benchmark_leaks_equal_plain_search(spark, sf01):
     def letters(text):
         return " " + " ".join(re.findall(r"[^\W\d_]+|\d+", (text or "").lower())) + " "
