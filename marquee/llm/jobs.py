@@ -69,8 +69,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule figures of every document and whether it passes them."""
-    return rules.filter_by_rules(table(spark, data_dir, "documents"))
+    """Rule figures of every document, whether it passes them, and a digest of its text without shared lines."""
+    judged = rules.filter_by_rules(table(spark, data_dir, "documents"))
+    return judged.withColumn("own_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

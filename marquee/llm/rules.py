@@ -2,8 +2,8 @@
 
 A document fails if it is too short or repeats itself too much. Beyond that,
 lines that many different texts of the same source share (menus, notices,
-templates) are treated as removed, and a document that such lines make up for
-the most part is dropped as well.
+templates) are removed, and a document that such lines make up for the most
+part fails as well.
 """
 
 from __future__ import annotations
@@ -36,45 +36,58 @@ def repeated_words(tokens: Column) -> Column:
 
 
 def filter_by_rules(documents: DataFrame, shared_by: int = 20, min_own_share: float = 0.5) -> DataFrame:
-    """Rule figures and verdict of every document.
+    """Rule figures and verdict of every document, and its text without shared lines.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, shared_share``. ``base_failed`` holds
-    for fewer than 50 words, or if more than half of the words lie in repeated
-    3-word windows. A line, compared without case, digits and spacing, counts
-    as shared if more than ``shared_by`` different texts of one ``source`` hold
-    it; exact copies of a text count once. ``kept`` needs ``base_failed`` to be
-    false and at least ``min_own_share`` of the characters outside shared lines.
-
-    A NULL text counts as empty and fails. Documents without a source form one
-    group with those of an empty one. Every input row gives one output row,
-    also with a NULL or repeated ``doc_id``; other columns are ignored.
+    n_repeat_words, base_failed, kept, shared_share, text``. ``base_failed``
+    holds for fewer than 50 words, or if more than half of the words lie in
+    repeated 3-word windows. A line, compared without case, digits and spacing,
+    counts as shared if more than ``shared_by`` different texts of one
+    ``source`` hold it; exact copies of a text count once. ``text`` lacks every
+    occurrence of such lines and is otherwise unchanged; the figures describe
+    the text as given. ``shared_share`` is the share of letters that were in
+    shared lines. ``kept`` needs ``base_failed`` to be false and at least
+    ``min_own_share`` of the letters outside shared lines.
+
+    A NULL text counts as empty and fails; it stays NULL. Documents without a
+    source form one group with those of an empty one. Every input row gives one
+    output row, also with a NULL or repeated ``doc_id``; other columns are
+    ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\n]+", "")
-    distinct_lines = F.array_distinct(F.array_remove(F.split(plain, "\n"), ""))
+    text, source = F.coalesce("text", F.lit("")), F.coalesce("source", F.lit(""))
+    plain = F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\n]+", ""), "\n")
+    lines = Scratch(documents.sparkSession, "quality-rules").save(documents.select(
+        source.alias("source"), F.xxhash64("text").alias("content"),
+        F.transform(F.array_distinct(F.array_remove(plain, "")), lambda line: F.xxhash64(line)).alias("lines")), "lines")
+    lines = lines.select("source", "content", F.explode("lines").alias("line"))
+    shared = (lines.groupBy("source", "line", "content").agg(F.lit(1).alias("one"))
+              .groupBy("source", "line").agg(F.count("one").alias("texts")).where(F.col("texts") > shared_by))
+    gone = lines.join(shared, ["source", "line"]).groupBy("source", "content").agg(F.collect_set("line").alias("gone"))
+
     full_lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\f\r", "")) > 0)
     rows = documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
-        F.coalesce("source", F.lit("")).alias("source"),
-        F.xxhash64("text").alias("content"),
-        F.length(plain).alias("letters"),
-        F.transform(distinct_lines, lambda line: F.struct(
-            F.xxhash64(line).alias("line"), F.length(line).alias("size"))).alias("lines"),
+        "doc_id", "text", source.alias("source"), F.xxhash64("text").alias("content"),
         let(words(text), lambda tokens: F.struct(
             F.size(tokens).cast("long").alias("n_words"), repeated_words(tokens).alias("n_repeat_words"))).alias("count"),
         F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(full_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
     )
-    rows = Scratch(documents.sparkSession, "quality-rules").save(rows, "documents")
-    lines = rows.select("row", "source", "content", F.inline("lines"))
-    shared = (lines.groupBy("source", "line", "content").agg(F.lit(1).alias("one"))
-              .groupBy("source", "line").agg(F.count("one").alias("texts")).where(F.col("texts") > shared_by))
-    lost = lines.join(shared, ["source", "line"]).groupBy("row").agg(F.sum("size").alias("lost"))
-    share = F.coalesce(F.col("lost") / F.greatest("letters", F.lit(1)), F.lit(0.0))
-    n, repeated = F.col("count.n_words"), F.col("count.n_repeat_words")
+
+    def without_shared(entries: Column) -> Column:
+        def letters(some: Column) -> Column:
+            return F.aggregate(some, F.lit(0), lambda total, entry: total + entry["size"])
+
+        return F.struct(
+            (letters(F.array_distinct(F.filter(entries, lambda entry: entry["shared"]))) / (letters(entries) + F.size(entries) - 1)).alias("share"),
+            F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.get(entries, i)["shared"]), "\n").alias("text"))
+
+    marked = F.transform(plain, lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.length(line).alias("size"), F.array_contains("gone", F.xxhash64(line)).alias("shared")))
+    whole = F.struct(F.lit(0.0).alias("share"), F.col("text"))
+    own = F.when(F.col("gone").isNotNull(), let(marked, without_shared)).otherwise(whole)
+    n, repeated, share = F.col("count.n_words"), F.col("count.n_repeat_words"), F.col("own.share")
     failed = (n < 50) | (100 * repeated > 50 * n)
-    return rows.join(lost, "row", "left").select(
+    return rows.join(gone, ["source", "content"], "left").withColumn("own", let(own, lambda x: x)).select(
         "doc_id", n.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"),
-        failed.alias("base_failed"), (~failed & (share <= 1 - min_own_share)).alias("kept"), share.alias("shared_share"))
+        failed.alias("base_failed"), (~failed & (share <= 1 - min_own_share)).alias("kept"), share.alias("shared_share"), "own.text")
