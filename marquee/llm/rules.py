@@ -79,11 +79,11 @@ def filter_by_rules(documents: DataFrame, shared_by: int = 20, min_own_share: fl
             return F.aggregate(some, F.lit(0), lambda total, entry: total + entry["size"])
 
         return F.struct(
-            (letters(F.array_distinct(F.filter(entries, lambda entry: entry["shared"]))) / (letters(entries) + F.size(entries) - 1)).alias("share"),
+            (letters(F.filter(entries, lambda entry: entry["shared"])) / letters(entries)).alias("share"),
             F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.get(entries, i)["shared"]), "\n").alias("text"))
 
     marked = F.transform(plain, lambda line: F.struct(
-        F.xxhash64(line).alias("line"), F.length(line).alias("size"), F.array_contains("gone", F.xxhash64(line)).alias("shared")))
+        F.length(line).alias("size"), F.array_contains("gone", F.xxhash64(line)).alias("shared")))
     whole = F.struct(F.lit(0.0).alias("share"), F.col("text"))
     own = F.when(F.col("gone").isNotNull(), let(marked, without_shared)).otherwise(whole)
     n, repeated, share = F.col("count.n_words"), F.col("count.n_repeat_words"), F.col("own.share")

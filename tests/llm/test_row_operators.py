@@ -107,7 +107,7 @@ def test_lines_shared_by_many_texts_count_as_lost(spark):
     assert {i for i, kept in found.items() if not kept} == set(range(6))
 
 
-def test_shared_lines_are_removed(spark):
+def test_shared_lines_are_removed_and_weighed_by_occurrence(spark):
     # Made up for this test: 60 of 100 words are shared, 40 of them in one line that occurs four times.
     menu, notes = " ".join(["menu"] + [a * 4 for a in "abcdefghi"]), [" ".join(a * 4 for a in part) for part in ("jklmnopqrs", "tuvwxyzäöü")]
 
@@ -117,8 +117,8 @@ def test_shared_lines_are_removed(spark):
     texts = {i: f"{menu}\n{menu}\n\n{own(i, 40)}\n{notes[0]}\n{menu}\n{notes[1]}\n{menu}" for i in range(6)}
     texts |= {i: f"{menu} 12\n\n {own(i, 60)}\n" + "\n" * 300 for i in range(6, 9)}
     found = rules.filter_by_rules(spark.createDataFrame([(i, t, "a") for i, t in texts.items()], "doc_id long, text string, source string"), shared_by=4).collect()
-    assert {r.doc_id: r.text for r in found} == {
-        i: f"\n{own(i, 40)}" if i < 6 else f"\n {own(i, 60)}\n" + "\n" * 300 for i in texts}
+    assert {r.doc_id: (r.base_failed, r.kept, round(r.shared_share, 6), r.text) for r in found} == {
+        i: (False, False, 0.6, f"\n{own(i, 40)}") if i < 6 else (False, True, round(10 / 70, 6), f"\n {own(i, 60)}\n" + "\n" * 300) for i in texts}
 
 
 def plain_verdict(url):
