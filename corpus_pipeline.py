@@ -15,9 +15,9 @@ from marquee.operators.scratch import Scratch
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, or no letter in it."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Drop documents without a letter, and fill in the language of those that have none given, if any could be learned."""
+    found = language.identify(docs, language.train(docs)).where(F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -246,3 +246,15 @@ def test_pipeline_stages_take_effect(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).columns == [*original.columns, "copy_number"]
     nothing = original.where("false")
     assert all(stage(spark, nothing, sf001).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_language_stage_fills_in_missing_languages(spark, sf001):
+    docs = jobs.table(spark, sf001, "documents")
+    lang, text = docs.where("lang is not null and n_chars > 500").select("lang", "text").first()
+    # Made up for this test: a text that lost its language, and one without a letter.
+    more = docs.unionByName(spark.createDataFrame([(7000, text, None, "new", 500), (7001, "12 34", None, "new", 5)], docs.schema))
+    filled = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, more, sf001).collect()}
+    assert filled[7000] == lang and 7001 not in filled and None not in filled.values()
+    unlabelled = more.selectExpr("doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
+    kept = corpus_pipeline.known_language(spark, unlabelled, sf001).collect()
+    assert {r.doc_id for r in kept} == set(filled) and {r.lang for r in kept} == {None}
