@@ -11,17 +11,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Normalised licence sentences and their identifiers.
+# Normalised names of the licences, by the identifier of a sentence that names them.
+NAMES = {
+    "apache2": ("Apache-2.0", ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"]),
+    "mit": ("MIT", ["mit license", "mit"]),
+    "bsd3_tag": ("BSD-3-Clause", ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "bsd 3 clause"]),
+    "bsd2_tag": ("BSD-2-Clause", ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause"]),
+    "isc": ("ISC", ["isc license", "isc"]),
+    "zlib": ("Zlib", ["zlib license", "zlib"]),
+    "boost": ("BSL-1.0", ["boost software license version 1 0", "boost software license 1 0", "bsl 1 0"]),
+    "unlicense": ("Unlicense", ["unlicense"]),
+    "mpl2": ("MPL-2.0", ["mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"]),
+    "mpl1": ("MPL-1.1", ["mozilla public license version 1 1", "mozilla public license 1 1", "mpl 1 1"]),
+    "epl2": ("EPL-2.0", ["eclipse public license version 2 0", "eclipse public license 2 0", "epl 2 0"]),
+    "epl1": ("EPL-1.0", ["eclipse public license version 1 0", "eclipse public license 1 0", "epl 1 0"]),
+    "cc0": ("CC0-1.0", ["cc0 1 0 universal", "creative commons zero version 1 0 universal", "cc0 1 0", "cc0"]),
+}
+# GNU licences: identifier, name, short name, long name and versions.
+GNU = [("gpl", "GPL", "general public license", ["1", "2", "3"]), ("lgpl", "LGPL", "lesser general public license", ["2.1", "3"]),
+       ("lgpl", "LGPL", "library general public license", ["2"]), ("agpl", "AGPL", "affero general public license", ["3"])]
+for _id, _name, _long, _versions in GNU:
+    for _version in _versions:
+        _v = _version.replace(".", " ")
+        _numbers = [_v] if " " in _v else [_v, f"{_v} 0"]
+        NAMES[_id + _v.replace(" ", "_")] = (f"{_name}-{_version if '.' in _version else _version + '.0'}", [
+            form for n in _numbers for form in (
+                f"gnu {_long} version {n}", f"gnu {_long} {n}", f"gnu {_id} version {n}", f"{_id} version {n}", f"{_id}v{n}", f"gnu {_id}v{n}", f"{_id} {n}")])
+for _short, _long in (("by", "attribution"), ("by sa", "attribution sharealike"), ("by nd", "attribution noderivatives"), ("by nc", "attribution noncommercial"),
+                      ("by nc sa", "attribution noncommercial sharealike"), ("by nc nd", "attribution noncommercial noderivatives")):
+    for _version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+        _v = _version.replace(".", " ")
+        _id = "cc_" + _short.replace(" ", "_") + ("" if _version == "4.0" else "_" + _v.replace(" ", "_"))
+        NAMES[_id] = (f"CC-{_short.upper().replace(' ', '-')}-{_version}", [f"cc {_short} {_v}"] + [
+            f"creative commons {_long} {_v}{scope}{end}" for scope in ("", " international", " unported", " generic") for end in ("", " license")])
+
+# Normalised sentences of licence notices and their identifiers.
 SENTENCES = {
-    "licensed under the apache license version 2 0": "apache2",
-    "licensed under the apache license version 2 0 the license": "apache2",
-    "apache license version 2 0": "apache2",
     "you may not use this file except in compliance with the license": "apache2_compliance",
-    "released under the mit license": "mit",
-    "licensed under the mit license": "mit",
-    "this project is licensed under the mit license": "mit",
-    "the mit license": "mit",
-    "mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
@@ -36,24 +62,41 @@ SENTENCES = {
     "following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd_names",
-    "this work is licensed under the gnu general public license version 3": "gpl3",
-    "licensed under the gnu general public license version 3": "gpl3",
-    "gnu general public license version 3": "gpl3",
-    "this work is licensed under the gnu general public license version 2": "gpl2",
-    "licensed under the gnu general public license version 2": "gpl2",
-    "gnu general public license version 2": "gpl2",
-    "licensed under cc by nc 4 0": "cc_by_nc",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc_by_nc",
-    "licensed under cc by 4 0": "cc_by",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc_by",
-    "licensed under cc by sa 4 0": "cc_by_sa",
-    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc_by_sa",
-    "spdx license identifier mit": "mit",
-    "spdx license identifier apache 2 0": "apache2",
-    "spdx license identifier gpl 3 0 only": "gpl3",
-    "spdx license identifier bsd 3 clause": "bsd3_tag",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+    "alter it and redistribute it freely subject to the following restrictions": "zlib",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license the software to use reproduce display distribute execute and "
+    "transmit the software and to prepare derivative works of the software and to permit third parties to whom the "
+    "software is furnished to do so all subject to the following": "boost",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this source code form is subject to the terms of the mozilla public license version 2 0": "mpl2",
+    "the contents of this file are subject to the mozilla public license version 1 1 the license": "mpl1",
     "all rights reserved": "reserved",
 }
+for _and in ("and", "and or"):
+    _grant = f"permission to use copy modify {_and} distribute this software for any purpose with or without fee is hereby granted"
+    SENTENCES[_grant] = "bsd0"
+    SENTENCES[f"{_grant} provided that the above copyright notice and this permission notice appear in all copies"] = "isc"
+for _id, (_, _forms) in NAMES.items():
+    for _form in _forms:
+        SENTENCES[f"licensed under {_form}"] = SENTENCES[f"spdx license identifier {_form}"] = _id
+        if "license" in _form:
+            SENTENCES[_form] = SENTENCES[f"the {_form}"] = _id
+# The GNU notices name the version in the same sentence or, after a semicolon, in the next one.
+_later = []
+for _id, _name, _long, _versions in GNU:
+    _grant = f"you can redistribute it and or modify it under the terms of the gnu {_long}"
+    _by = "as published by the free software foundation"
+    SENTENCES[f"{_grant} {_by}"] = f"{_id}_grant"
+    for _version in _versions:
+        _v = _version.replace(".", " ")
+        _own = _id + _v.replace(" ", "_")
+        for _numbered in (_v, f"{_v} 0"):
+            SENTENCES[f"{_grant} version {_numbered} {_by}"] = _own
+            for _either in (f"version {_numbered} of the license", f"either version {_numbered} of the license"):
+                SENTENCES[f"{_grant} {_by} {_either}"] = _own
+                SENTENCES[_either] = "version" + _v.replace(" ", "_")
+        _later.append((NAMES[_own][0], [f"{_id}_grant", "version" + _v.replace(" ", "_")]))
 
 # Licences by the sequence of sentence identifiers that states them. Earlier rules take their sentences first.
 RULES = [
@@ -62,24 +105,36 @@ RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("Apache-2.0", ["apache2", "apache2_compliance"]),
-    ("Apache-2.0", ["apache2"]),
-    ("MIT", ["mit"]),
-    ("BSD-3-Clause", ["bsd3_tag"]),
-    ("GPL-3.0", ["gpl3"]),
-    ("GPL-2.0", ["gpl2"]),
-    ("CC-BY-NC-4.0", ["cc_by_nc"]),
-    ("CC-BY-SA-4.0", ["cc_by_sa"]),
-    ("CC-BY-4.0", ["cc_by"]),
+    *_later,
+    *[(name, [i]) for i, (name, _) in NAMES.items()],
+    ("0BSD", ["bsd0"]),
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
+# Wordings that mean the same, applied in this order to a normalised sentence.
+SAME = [
+    (r"\blicence", "license"),
+    (r" v(?:ersion)? ?(?=\d)", " version "),
+    (r" (?:only|or later|or at your option any later version)$", ""),
+    (r"^(?:(?!(?:if|whether|when|unless|no|not|none|nothing) )(?:[^ ]+ ){1,8}?(?:is|are) )?(?:(?:also|hereby|made|freely|dual) )*"
+     r"(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:(?:the|an?) )?",
+     "licensed under "),
+    (r"^(licensed under .*?) (?:the license|which is available .*|see .*|as found in .*)$", "$1"),
+    (r"^neither the name of .* nor the names of (?:its|their|any) contributors", "neither the name of the copyright holder nor the names of its contributors"),
+]
+
 # Every known sentence holds one of these, so other texts need no splitting.
-HINTS = ["licen", "copyright", "reserved", "redistribut", "hereby"]
-_END = r"(?<=[.!?:;])\s+"
+HINTS = ["licen", "copyright", "reserved", "distribut", "hereby", "released", "published", "available", "provided", "covered", "version", "permission"]
+_END = r"(?<=[.!?:;])(?<!\b[vV]\.)(?<!Identifier:)\s+"
+# An empty line, also within a comment.
+_GAP = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    for wording, usual in SAME:
+        plain = F.regexp_replace(plain, wording, usual)
+    return plain
 
 
 def _named(sequence: Column) -> Column:
@@ -97,7 +152,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
 
     ``licences`` are the sorted names from ``RULES``; ``sentences`` the known
     sentence identifiers found, in text order. Sentences are recognised one per
-    line as well as wrapped over several lines. Documents without a known
+    line as well as wrapped over several lines of a paragraph. Documents without a known
     sentence, NULL and empty texts give no row; each repeated row gives its own.
     Other columns are ignored.
     """
@@ -105,7 +160,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, id string")
     hinted = documents.where(F.col("text").rlike(f"(?i){'|'.join(HINTS)}"))
     rows = hinted.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).select(
-        "doc_id", "row", F.explode(F.array(F.split("text", rf"{_END}|\n"), F.split(F.regexp_replace("text", r"\s+", " "), _END))).alias("parts"))
+        "doc_id", "row", F.explode(F.array(F.split("text", rf"{_END}|\n"), F.split("text", rf"{_END}|{_GAP}"))).alias("parts"))
     found = (
         rows.select("doc_id", "row", F.monotonically_increasing_id().alias("way"), "parts")
         .select("doc_id", "row", "way", F.posexplode("parts").alias("at", "part"))

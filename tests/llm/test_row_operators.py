@@ -171,3 +171,24 @@ def test_licences(spark, sf01, odd):
     documents = jobs.table(spark, sf01, "documents")
     assert {r.doc_id for r in jobs.licence_statements(spark, sf01).collect()} == {
         r.doc_id for r in documents.where(documents.text.rlike(known)).collect()}
+
+
+def test_standard_notices_of_common_licences(spark):
+    gnu = "This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU {1} as published by\n * the Free Software Foundation{2} either version {3} of the License, or\n * (at your option) any later version.\n *\n * This"
+    mit = next(s for s, i in licences.SENTENCES.items() if i == "mit_grant").replace(" subject", ",\nsubject")
+    notice = next(s for s, i in licences.SENTENCES.items() if i == "mit_notice")
+    texts = {
+        "GPL-3.0": [gnu.format(":", "General Public License", ",", 3), "Licensed under GPLv3.", "SPDX-License-Identifier: GPL-3.0-or-later"],
+        "GPL-2.0": [gnu.format(";", "General Public License", ";", 2)],
+        "LGPL-2.1": [gnu.format(";", "Lesser General Public License", ";", 2.1)],
+        "AGPL-3.0": [gnu.format(":", "Affero General Public License", ",", 3)],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"],
+        "ISC": ["Copyright (c) 2024 Jane Doe\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+                "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE"],
+        "Apache-2.0": ["Released under the Apache License, Version 2.0.", "This library is distributed under the terms of the Apache 2.0 licence."],
+        "MIT": [f"Copyright (c) 2024 Jane Doe\n\n{mit}:\n\n{notice}.\n", "Released under MIT."],
+        None: ["It is not licensed under the MIT License.", "The program is available in version 3 of the licence."],
+    }
+    rows = [(i, name, text) for i, (name, text) in enumerate((name, text) for name, some in texts.items() for text in some)]
+    found = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")).collect()}
+    assert found == {i: [name] for i, name, _ in rows if name}
