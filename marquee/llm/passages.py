@@ -1,17 +1,15 @@
 """Remove long passages that repeat across documents.
 
-The repeats are the deep inner nodes of a suffix tree over all texts: a node at
-a depth of ``length`` words with leaves in several documents is a passage that
-they share. The tree is split by prefixes and only grown where it can matter:
-
-* Suffixes are first grouped by a short prefix of ``PREFIX`` words. It is enough
-  to do that where a document's hashes pick it: every passage of ``length``
-  words holds a picked prefix, and equal passages hold the same ones.
-* A prefix in one document only has no repeat below it and is cut off. The rest
-  grow to their full depth, where a node is the set of suffixes that agree in
-  ``length`` words, and its smallest ``doc_id`` is the one that keeps the text.
-
-Nodes are rows, so a passage in a third of all documents is reduced by partial
+Passages are compared by hashes of their words, in two steps:
+
+* Texts are first compared by runs of ``PREFIX`` words. It is enough to do that
+  where a document's hashes pick a run: every passage of ``length`` words holds
+  a picked run, and equal passages hold the same ones.
+* A run in one document only has no repeat around it and is left out. Where the
+  others are, all windows of ``length`` words are compared, and the smallest
+  ``doc_id`` of equal windows is the one that keeps the text.
+
+Hashes are rows, so a passage in a third of all documents is reduced by partial
 aggregation and never gathered in one task. Exact copies of a text are settled
 beforehand: one of them stands for all.
 """
