@@ -5,7 +5,9 @@ cuts the lineage like ``checkpoint()`` does, survives the loss of executors
 (the files live on shared storage), and gives the optimizer real file sizes
 as statistics; ``checkpoint()`` instead carries the estimates of the
 original plan forward, and join estimates multiplied round after round grow
-without bound. Folders are removed only when this object created them.
+without bound. Folders are removed only when this object created them: old
+rounds by :meth:`Scratch.release`, everything else when the application ends,
+since results may read it until then.
 """
 
 from __future__ import annotations
@@ -21,16 +23,21 @@ class Scratch:
         self.root = work_folder(spark, job)
         self._made: list[str] = []
         self._count = 0
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
 
-    def save(self, df: DataFrame, name: str, rolling: bool = False) -> DataFrame:
+    def save(self, df: DataFrame, name: str, rolling: bool = False, by: str | None = None) -> DataFrame:
         """Write ``df`` to a new folder and return it read back.
 
         ``rolling`` marks per-round state that :meth:`release` may remove once
-        newer rounds exist.
+        newer rounds exist. ``by`` names a column with few values that later
+        reads filter on; each value gets files of its own.
         """
         self._count += 1
         path = f"{self.root}/{name}-{self._count:05d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=by)
         if rolling:
             self._made.append(path)
         return self.spark.read.parquet(path)
