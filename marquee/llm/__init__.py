@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``licences``: licence statements
 * ``urls``: allow and block rules for page addresses
 * ``mixing``: sampling sources to target weights
+* ``alignment``: which tokens of two tokenizers stand for each other
+* ``spelling``: spelling variants of words
+* ``nearest``: exact search for the most similar vectors
 
 ``jobs`` applies them to the tables of a data folder.
 """

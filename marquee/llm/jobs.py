@@ -1,7 +1,7 @@
 """The operators of this package applied to the tables of a data folder.
 
 Every function takes the session and the folder that holds ``documents``,
-``labels``, ``benchmark`` and ``pages`` as Parquet, works on whole tables and
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet, works on whole tables and
 returns one DataFrame.
 """
 
@@ -11,11 +11,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marquee.llm import benchmark, language, licences, mixing, near_copies, passages, quality, rules, tokens, urls
+from marquee.llm import alignment, benchmark, language, licences, mixing, near_copies, nearest, passages, quality, rules, tokens, urls
 
 # Hosts and paths that a crawl leaves out, and the parts of them that it takes.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, OTHER_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state."""
     return licences.find_licences(table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, OTHER_TOKENIZER)]
+    return alignment.align_tokens(table(spark, data_dir, "documents"), *files)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.highest_products(vectors, vectors.where("vec_id % 100 = 0"))
