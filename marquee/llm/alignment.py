@@ -5,34 +5,30 @@ hold it. Where tokens of both sides end at the same byte, the text is cut into
 groups; two tokens are linked where their bytes overlap. How often a pair of
 tokens is linked in the whole corpus tells which tokens stand for each other.
 
-Both tokenizers start anew at white space after a word, so texts are aligned
-word by word and a worker aligns a word once. A task reports the links of its
-texts in parts of bounded size: the pairs of a part with their counts, and each
-text's links as places in that list. Only the pairs of parts are shuffled to be
-counted and come back with their total, not one row per text and pair.
+A task reports the links of its texts in parts of bounded size: the pairs of a
+part with their counts, and each text's links as places in that list. Only the
+pairs of parts are shuffled to be counted and come back with their total, not
+one row per text and pair.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from marquee.llm.tokens import PRE_TOKEN
 from marquee.llm.workers import prepare
 from marquee.operators.scratch import Scratch
 
-# Starts at white space after a word, which no token of either side spans.
-WORD = re.compile(r"\s*\S+(?:[^\S \t\n]\s*\S*)*|\s+")
-KEPT_CHARACTERS = 2_500_000
 PART_LINKS = 4_000_000
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -44,97 +40,48 @@ def _byte_values() -> dict[str, int]:
     return values | {chr(256 + n): byte for n, byte in enumerate(byte for byte in range(256) if byte not in plain)}
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, int, list[tuple[int, int]]]:
-    """Groups as text, their number and all links of two token sequences over the same bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    while True:
-        links.append((a[i], b[j]))
-        ahead = end_a - end_b
-        if not ahead:
-            groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|{','.join(map(str, b[first_b:j + 1]))}")
-            first_a, first_b = i + 1, j + 1
-            if first_a == len(a):
-                return ";".join(groups), len(groups), links
-        if ahead <= 0:
-            i += 1
-            end_a += len(a_bytes[a[i]])
-        if ahead >= 0:
-            j += 1
-            end_b += len(b_bytes[b[j]])
-
-
-class WordAligner:
-    """Aligned words as arrays; forgets them once they hold more than ``KEPT_CHARACTERS``."""
+class Aligner:
+    """Both tokenizers, with the bytes behind each of their tokens."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.a, self.b = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        values = _byte_values()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.a_bytes[number] = bytes(values[c] for c in token) if all(c in values for c in token) else token.encode()
+        values, vocabulary = _byte_values(), Tokenizer.from_file(byte_level_file).get_vocab(with_added_tokens=False)
+        ranks = {bytes(values[c] for c in token): number for token, number in vocabulary.items()}
+        # Numbered in the order of their merges, the tokens are ranks too, by which texts are encoded several times faster.
+        self.a = tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.a_bytes[number] = token
+        self.b = SentencePieceProcessor(model_file=piece_file)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.vocab_size())]
-        if any(c in piece.lstrip("▁") for piece, _ in pieces for c in "▁\t\n"):
-            raise ValueError(f"{piece_file} has pieces that span words")
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
-        self.width = len(pieces)
-        self.lead = "\n"  # keeps the space that the tokenizer adds apart from the word
-        self.led = len(self.b.encode(self.lead))
-        self.forget()
-
-    def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts = np.zeros((1024, 5), np.int64)  # n_a, n_b, n_groups, n_links, end of the word's links
-        self.links = np.zeros(4096, np.int64)
-        self.ends, self.characters = 0, 0
-
-    def learn(self, words: list[str]) -> None:
-        """Align words that are not known yet. One that a tokenizer does not give back has no tokens and counts -1 as ``n_a``."""
-        a = self.a.encode_batch_fast(words, add_special_tokens=False)
-        b = self.b.encode([self.lead + word for word in words], num_threads=1)
-        for word, encoded, pieces in zip(words, a, b):
-            ids, pieces, data = encoded.ids, pieces[self.led:], word.encode("utf-8", "surrogatepass")
-            row, links = (-1, 0, 0, 0), []
-            groups = ""
-            if b"".join([self.a_bytes[i] for i in ids]) == data == b"".join([self.b_bytes[i] for i in pieces]):
-                groups, n_groups, links = align(ids, pieces, self.a_bytes, self.b_bytes)
-                row = (len(ids), len(pieces), n_groups, len(links))
-            n, end = len(self.groups), self.ends + len(links)
-            if n == len(self.counts):
-                self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-            if end > len(self.links):
-                self.links = np.concatenate([self.links, np.zeros(max(len(self.links), len(links)), np.int64)])
-            self.links[self.ends:end] = [one * self.width + two for one, two in links]
-            self.counts[n] = (*row, end)
-            self.ends = end
-            self.index[word] = n
-            self.groups.append(groups)
-            self.characters += len(word) + 8
-
-    def text(self, words: list[str]) -> tuple[np.ndarray, str, np.ndarray, np.ndarray] | None:
-        """Counts, groups, and distinct linked pairs with their frequency of a text in known words."""
-        numbers = [self.index[word] for word in words]
-        rows = np.array(numbers, np.int64)
-        counts = self.counts[rows]
-        if counts[:, 0].min() < 0:
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in some]) for some in (self.a_bytes, self.b_bytes))
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
+
+    def align(self, text: str) -> tuple[tuple[int, int, int, int], str, np.ndarray] | None:
+        """Counts of tokens, groups and links of a text; its groups as text; and the linked pairs, as numbers."""
+        spaced = " " + text
+        a, b = self.a.encode_ordinary(spaced), self.b.encode(text)
+        if not b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == spaced.encode():
             return None
-        distinct, times = np.unique(rows, return_counts=True)
-        sizes = self.counts[distinct, 3]
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        pairs = self.links[np.repeat(self.counts[distinct, 4] - sizes, sizes) + steps]
-        pairs, where = np.unique(pairs, return_inverse=True)
-        return (counts[:, :4].sum(0), ";".join([self.groups[n] for n in numbers]), pairs,
-                np.bincount(where, np.repeat(times, sizes), len(pairs)).astype(np.int64))
+        a_ids, b_ids = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        # Between two neighbouring ends of either side lies the overlap of exactly one pair.
+        ends = np.union1d(a_ends, b_ends)
+        pairs = a_ids[np.searchsorted(a_ends, ends)] * len(self.b_bytes) + b_ids[np.searchsorted(b_ends, ends)]
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        names, groups, i, j = self.names, [], 0, 0
+        for next_i, next_j in zip((np.searchsorted(a_ends, common) + 1).tolist(), (np.searchsorted(b_ends, common) + 1).tolist()):
+            if next_i - i == 1 == next_j - j:
+                groups.append(f"{names[a[i]]}|{names[b[j]]}")
+            else:
+                groups.append(f"{','.join([names[x] for x in a[i:next_i]])}|{','.join([names[x] for x in b[j:next_j]])}")
+            i, j = next_i, next_j
+        return (len(a), len(b), len(groups), len(pairs)), ";".join(groups), pairs
 
 
 @lru_cache(maxsize=1)
-def _aligner(byte_level_file: str, piece_file: str) -> WordAligner:
-    return WordAligner(byte_level_file, piece_file)
+def _aligner(byte_level_file: str, piece_file: str) -> Aligner:
+    return Aligner(byte_level_file, piece_file)
 
 
 def _packed(places: np.ndarray, times: np.ndarray) -> bytes:
@@ -166,7 +113,8 @@ def _part(number: int, texts: list[tuple], found: list[np.ndarray], weighed: lis
 def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document.
 
-    ``byte_level_file`` is a byte-level BPE for ``tokenizers`` (side A) and
+    ``byte_level_file`` is a byte-level BPE for ``tokenizers`` with the usual
+    split pattern and tokens numbered in the order of their merges (side A) and
     ``piece_file`` a ``sentencepiece`` model with byte fallback (side B), both
     readable by every worker. Texts are encoded after one space, without
     special tokens. Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best,
@@ -193,18 +141,12 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
         texts, found, weighed = [], [], []
         for batch in batches:
             for key, text, copies in zip(*(column.to_pylist() for column in batch.columns)):
-                words = WORD.findall(" " + text)
-                new = [word for word in dict.fromkeys(words) if word not in aligner.index]
-                if new and aligner.characters > KEPT_CHARACTERS:
-                    aligner.forget()
-                    new = list(dict.fromkeys(words))
-                if new:
-                    aligner.learn(new)
-                aligned = aligner.text(words)
+                aligned = aligner.align(text)
                 if aligned is None:
                     continue
-                counts, groups, pairs, times = aligned
-                texts.append((key, counts.tolist(), hashlib.sha256(groups.encode()).hexdigest(), times))
+                counts, groups, pairs = aligned
+                pairs, times = np.unique(pairs, return_counts=True)
+                texts.append((key, counts, hashlib.sha256(groups.encode()).hexdigest(), times))
                 found.append(pairs)
                 weighed.append(times * copies)
                 size += len(pairs)

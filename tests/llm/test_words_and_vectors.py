@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from marquee.llm import alignment, jobs, nearest, spelling
 
@@ -20,29 +21,28 @@ ODD_TEXTS = [
 
 def plain_alignment(rows):
     """Expected row of every document; pairs are counted over all of them."""
-    tools = alignment.WordAligner(*FILES)
+    tools, encoder = alignment.Aligner(*FILES), Tokenizer.from_file(FILES[0])
+    encoder.encode_special_tokens = True
     counts, parts = Counter(), {}
     for doc_id, text in rows:
         parts[doc_id] = None
         if not text:
             continue
         sides = []
-        for ids, data in ((tools.a.encode(" " + text, add_special_tokens=False).ids, tools.a_bytes), (tools.b.encode(text), tools.b_bytes)):
+        for ids, data in ((encoder.encode(" " + text, add_special_tokens=False).ids, tools.a_bytes), (tools.b.encode(text), tools.b_bytes)):
             ends = np.cumsum([len(data[i]) for i in ids]).tolist()
             sides.append((b"".join(data[i] for i in ids), [(i, end - len(data[i]), end) for i, end in zip(ids, ends)]))
         if any(data != (" " + text).encode() for data, _ in sides):
             continue
         (_, a), (_, b) = sides
         common = sorted({end for *_, end in a} & {end for *_, end in b})
-        groups, links, start = [], [], 0
+        sizes, groups, links = (len(a), len(b)), [], []
         for end in common:
-            own = [[x for x in side if start <= x[1] and x[2] <= end] for side in (a, b)] if len(text) < 3000 else [
-                side[slice(*np.searchsorted([x[2] for x in side], [start + 1, end + 1]))] for side in (a, b)]
+            own = [[side.pop(0) for _ in range(next(n for n, x in enumerate(side, 1) if x[2] == end))] for side in (a, b)]
             groups.append("|".join(",".join(str(i) for i, *_ in side) for side in own))
             links += [(i, j) for i, i_start, i_end in own[0] for j, j_start, j_end in own[1] if i_start < j_end and j_start < i_end]
-            start = end
         counts.update(links)
-        parts[doc_id] = len(a), len(b), len(groups), links, hashlib.sha256(";".join(groups).encode()).hexdigest()
+        parts[doc_id] = *sizes, len(groups), links, hashlib.sha256(";".join(groups).encode()).hexdigest()
     best = defaultdict(int)
     for (_, j), n in counts.items():
         best[j] = max(best[j], n)
@@ -61,15 +61,6 @@ def test_token_alignment_equals_whole_texts(spark, data_root, monkeypatch, part_
     assert alignment.align_tokens(documents.where("false"), *FILES).count() == 0
 
 
-def test_a_worker_may_forget_words():
-    aligner, words = alignment.WordAligner(*FILES), alignment.WORD.findall(" made up words, made up twice")
-    aligner.learn(list(dict.fromkeys(words)))
-    before = aligner.text(words)
-    aligner.forget()
-    aligner.learn(list(dict.fromkeys(words[::-1])))
-    assert all(np.array_equal(one, two) for one, two in zip(before, aligner.text(words)))
-
-
 def plain_variants(words, min_letters=5, min_count=3):
     counts = {w: n for w, n in Counter(words).items() if w and len(w) >= min_letters and n >= min_count}
     holes, near = defaultdict(set), defaultdict(set)
