@@ -19,6 +19,8 @@ from marquee.llm.columns import let, upto
 from marquee.operators.scratch import Scratch
 
 WINDOW = 6
+# So many words in a row are a passage of an item; fewer can be a common phrase.
+PASSAGE = 13
 # Runs of fixed width, about 80 bytes each in a hash table: an index of up to this many is sent to every executor.
 SENT_RUNS = 2**21
 NUMBER, NAME, UNIT = "#", "@", "%"
@@ -29,7 +31,8 @@ UNITS = (
     "kilometer kilometers kilometre kilometres gram grams kilogram kilograms liter liters litre litres percent degrees "
     "dollar dollars cent cents euro euros"
 ).split()
-_WORD = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}+"
+# Possessive, so that a list of any length is read in a loop; otherwise each of its numbers takes a stack frame.
+_WORD = r"\p{N}++(?:[.,]\p{N}++)*+|\p{L}++"
 # A word with what sets it apart as the first of a sentence, if anything does.
 _OPENING = rf"((?:^|[^\p{{L}}\p{{N}},;\s])\s*)?({_WORD})"
 
@@ -61,7 +64,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
 
     One row per document and item, for the place where most words agree:
     ``matched`` of the item's ``item_words`` words, at least ``min_words`` or
-    the whole item if that is shorter. ``changed_slots`` counts placeholders
+    the whole item if that is shorter. They must be half of the item or hold
+    ``PASSAGE`` words in a row, since unrelated texts share common phrases. ``changed_slots`` counts placeholders
     with another value than in the item; if there are any, at least half of the
     matched words must be words rather than placeholders. Items without a word
     or number, NULL texts and rows with a NULL id match nothing; repeated rows
@@ -99,7 +103,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = 10)
         .join(items, "item").select("doc_id", "item_id", "item_words", _compare().alias("found"))
         .select("doc_id", "item_id", "item_words", "found.*")
     )
-    enough = F.col("matched") >= F.least(F.lit(min_words), F.col("item_words"))
+    enough = (F.col("matched") >= F.least(F.lit(min_words), F.col("item_words"))) & (
+        (2 * F.col("matched") >= F.col("item_words")) | (F.col("in_a_row") >= PASSAGE))
     worded = (F.col("changed_slots") == 0) | (2 * F.col("slots") <= F.col("matched"))
     return (compared.where(enough & worded & F.col("consistent")).groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("matched", "item_words", "changed_slots"), F.struct("matched", -F.col("changed_slots"))).alias("best"))
@@ -129,4 +134,11 @@ def _compare() -> Column:
                 ((F.size(distinct) == F.size(F.array_distinct(distinct["here"])))
                  & (F.size(distinct) == F.size(F.array_distinct(distinct["there"])))).alias("consistent"))))
 
-    return let(let(F.filter(F.transform("there", pair), lambda x: x["equal"]), fitting), summary)
+    def longest(pairs: Column) -> Column:
+        """Most equal words in a row."""
+        none = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+        return F.aggregate(pairs, none, lambda run, x: let(F.when(x["equal"], run["now"] + 1).otherwise(0), lambda now: F.struct(
+            now.alias("now"), F.greatest(run["most"], now).alias("most"))), lambda run: run["most"])
+
+    return let(F.transform("there", pair), lambda pairs: let(
+        let(F.filter(pairs, lambda x: x["equal"]), fitting), summary).withField("in_a_row", longest(pairs)))

@@ -193,6 +193,21 @@ def test_benchmark_items_of_mostly_numbers_are_found_word_for_word(spark):
     assert leaks_of(spark, [item], ["Try this. " + item, "Try this. " + other]) == {(0, 0): 0}
 
 
+def test_common_phrases_are_no_leaks(spark):
+    # Made up for this test: long items that share phrases of up to twelve words with unrelated texts.
+    phrases = ["that at the end of the day the", "it is one of the most important things that we have to", "on the other hand there are some who say that"]
+    items = [" ".join([phrase, *re.sub(r"\d", "", " ".join(prose(400 + i, 100))).split()]) for i, phrase in enumerate(phrases)]
+    texts = [" ".join([*re.sub(r"\d", "", " ".join(prose(500 + i, 60))).split(), phrase, "rest"]) for i in range(9) for phrase in phrases]
+    passage = " ".join(items[0].split()[20:45])
+    assert set(leaks_of(spark, items, [*texts, "So: " + passage])) == {(len(texts), 0)}
+
+
+def test_lists_of_any_length_can_be_searched(spark):
+    numbers = list(map(str, range(300_000)))
+    item = "What number comes next in the series 2, 3, 5, 8, 12, 17, 23, 30, 38?"
+    assert leaks_of(spark, [item], [",".join(numbers), " ".join(numbers), ", ".join(numbers[:50_000]) + ". " + item]) == {(2, 0): 0}
+
+
 def test_benchmark_leaks_equal_plain_search(spark, sf01):
     def letters(text):
         return " " + " ".join(re.findall(r"[^\W\d_]+|\d+", (text or "").lower())) + " "
@@ -248,6 +263,15 @@ def test_pipeline_stages_take_effect(spark, sf001):
     assert all(stage(spark, nothing, sf001).count() == 0 for _, stage in corpus_pipeline.STAGES)
 
 
+def test_pipeline_keeps_columns_named_like_its_own(spark, sf001):
+    extra = {"score": "cast(doc_id as double) / 7", "lang_pred": "'given'", "n_words": "-doc_id", "n_removed": "5", "document": "source", "node": "lang"}
+    docs = jobs.table(spark, sf001, "documents").selectExpr("*", *[f"{value} as {name}" for name, value in extra.items()])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+    kept = corpus_pipeline.STAGES[-1][1](spark, docs, sf001).collect()
+    assert kept and all((r.score, r.lang_pred, r.n_words, r.n_removed, r.document) == (r.doc_id / 7, "given", -r.doc_id, 5, r.source) for r in kept)
+
+
 def test_language_stage_fills_in_missing_languages(spark, sf001):
     docs = jobs.table(spark, sf001, "documents")
     lang, text = docs.where("lang is not null and n_chars > 500").select("lang", "text").first()
