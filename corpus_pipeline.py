@@ -4,6 +4,11 @@ Each stage is a function of the session, the documents that its predecessor
 kept and the data folder. It returns the columns of ``documents``; the last one
 adds the number of the copy. :func:`run` saves every stage before the next one
 starts, so a failure repeats one stage at most.
+
+All stages keep the columns of their input, whatever their names, and change
+none but those that they name. Each repeated row counts and is judged like the
+first. Rows without a ``doc_id`` are compared with no other row and stay, as
+long as their text does.
 """
 
 from __future__ import annotations
@@ -14,10 +19,20 @@ from marquee.llm import benchmark, language, mixing, near_copies, passages
 from marquee.operators.scratch import Scratch
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no column an operator adds replaces one of them."""
+    return docs.select("doc_id", "text", F.struct(*[f"`{name}`" for name in docs.columns if name not in ("doc_id", "text")]).alias("document"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[name if name in ("doc_id", "text") else f"document.`{name}`" for name in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and fill in the language of those that have none given, if any could be learned."""
-    found = language.identify(docs, language.train(docs)).where(F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))).select(docs.columns)
+    found = language.identify(packed(docs), language.train(docs)).where(F.col("text").rlike(r"\p{L}"))
+    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return unpacked(found.withColumn("document", F.col("document").withField("lang", lang)), docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +44,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds, and drop documents left without words."""
-    cut = passages.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = passages.remove_repeats(packed(docs)).where("n_removed = 0 or n_removed < n_words")
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    length = length.cast(docs.schema["n_chars"].dataType)
+    return unpacked(cut.withColumn("document", F.col("document").withField("n_chars", length)), docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
