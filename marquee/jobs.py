@@ -7,10 +7,14 @@ DataFrame functions of :mod:`marquee.plans`, which hold the logic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics as A
+from marquee.plans import backfill as BF
 from marquee.plans import deliveries as D
+from marquee.plans import earnings as E
 from marquee.plans import film_matching as FM
 from marquee.plans import ingest as I
 from marquee.plans import models as M
@@ -23,6 +27,7 @@ from marquee.plans import warehouse as W
 from marquee.schemas import RAW_SCHEMAS
 from marquee.session import work_folder
 from marquee.sources import revenue_csv as RC
+from marquee.sources.batches import BatchTables
 from marquee.sources.raw import RawTables
 from marquee.sources.store import TableStore
 from marquee.streaming import daily_late as SD
@@ -196,7 +201,7 @@ def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- delivered revenue files ------------------------------------------------------
 
 def load_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the valid rows and the bad lines of all deliveries in a fresh work store; returns the valid rows."""
+    """Add the valid rows of all deliveries to the revenue table of a fresh work store and quarantine bad lines; returns the valid rows."""
     store = raw_store(spark, data_dir, "load_revenue_csv")
     valid, _ = RC.load_deliveries(store, store.read("revenue_csv"))
     return valid.drop("received_at")
@@ -206,9 +211,10 @@ def revenue_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.revenue_line_quarantine(raw_tables(spark, data_dir).revenue_csv)
 
 
-def merge_revenue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_tables(spark, data_dir)
-    return D.merge_revenue_deliveries(raw.revenues, raw.revenue_csv)
+def merge_revenue_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge all deliveries into the revenue table stored in ``folder``, each file once; returns the table."""
+    store = raw_store(spark, data_dir, "merge_revenue_deliveries", folder)
+    return D.apply_deliveries(store, store.read("revenue_csv"))
 
 
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,9 +380,9 @@ def export_revenue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.export_revenue_tracker(warehouse(spark, data_dir), work_folder(spark, "export_revenue_tracker"))
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, run_id: str = "nightly") -> DataFrame:
-    """The scheduled run; with the same ``folder`` and ``run_id`` it resumes where an earlier one stopped."""
-    return R.nightly_refresh(raw_store(spark, data_dir, "nightly_refresh", folder), run_id)
+def nightly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The scheduled run; with the same ``folder`` and ``run_id``, by default today's date, it resumes where an earlier one stopped."""
+    return R.nightly_refresh(raw_store(spark, data_dir, "nightly_refresh", folder), run_id or dt.date.today().isoformat())
 
 
 # --- streaming --------------------------------------------------------------------
@@ -445,3 +451,17 @@ def revenue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return RS.tracker_change_report(raw.revenues, raw.revenue_csv, raw.film)
+
+
+def person_earnings_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return E.person_earnings_effect(raw.revenues, raw.film)
+
+
+def backfill_promoted_films(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add promoted films to the warehouse saved in ``folder``, which is set up from the raw tables on the first run."""
+    raw = raw_tables(spark, data_dir)
+    tables = BatchTables(spark, folder or work_folder(spark, "backfill_promoted_films"), last="film")
+    if not tables.batches():
+        BF.save_warehouse(tables, raw.film, raw.revenues)
+    return BF.backfill_promoted_films(tables, raw.film_temp, raw.revenues)

@@ -127,20 +127,15 @@ def revenue_line_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def load_deliveries(store, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse delivered lines once and save valid rows and quarantined lines.
+    """Parse delivered lines once, add the valid rows to the stored ``revenues_per_day`` and quarantine the others.
 
     Returns (valid rows, quarantine) as saved; a bad line never fails the run.
     """
-    parsed = store.write(parse_revenue_lines(lines), "parsed_revenue_lines")
-    valid = store.write(
-        parsed.where(F.col("reason").isNull()).select("file_name", "line_number", "received_at", *REVENUE_COLUMNS),
-        "delivered_revenue",
-    )
-    bad = store.write(
-        parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
-        "revenue_quarantine",
-    )
-    return valid, bad
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("bad")
+    parsed = store.write(parse_revenue_lines(lines).withColumn("outcome", outcome), "parsed_revenue_lines", ["outcome"])
+    valid = parsed.where("outcome = 'valid'").select("file_name", "line_number", "received_at", *REVENUE_COLUMNS)
+    store.append(valid.select(*REVENUE_COLUMNS), "revenues_per_day")
+    return valid, store.write(parsed.where("outcome = 'bad'").select("file_name", "line_number", "line", "reason"), "revenue_quarantine")
 
 
 def read_revenues_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

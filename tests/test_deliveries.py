@@ -113,7 +113,7 @@ def test_read_delivery_files_and_load(spark, scratch):
                    ("b.csv", 2, "b3,2025-01-01,Three,,,")]
     store = TableStore(spark, f"{scratch}/store")
     valid, bad = RC.load_deliveries(store, lines)
-    assert sorted(r["id"] for r in valid.collect()) == ["b1", "b3"]
+    assert sorted(r["id"] for r in valid.collect()) == sorted(r["id"] for r in store.read("revenues_per_day").collect()) == ["b1", "b3"]
     assert [(r["line_number"], r["reason"]) for r in bad.collect()] == [(3, "bad_date")]
 
 
@@ -169,3 +169,14 @@ def test_very_long_quoted_fields(spark):
     good = RC.load_revenue_csv(frame).collect()
     assert [(r["id"], r["title"]) for r in good] == [("b1", "a," + '"' * 20_000 + ",z")]
     assert [(r["line_number"], r["reason"]) for r in RC.revenue_line_quarantine(frame).collect()] == [(3, "bad_quote")]
+
+
+def test_jobs_write_what_they_return(spark, sf001, scratch):
+    from marquee import jobs
+
+    raw = jobs.raw_tables(spark, sf001)
+    merged = jobs.merge_revenue_deliveries(spark, sf001, scratch)
+    want = Counter(tuple(r) for r in D.merge_revenue_deliveries(raw.revenues, raw.revenue_csv).collect())
+    assert Counter(tuple(r) for r in merged.collect()) == want
+    again = jobs.merge_revenue_deliveries(spark, sf001, scratch)
+    assert Counter(tuple(r) for r in again.collect()) == want

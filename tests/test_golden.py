@@ -98,6 +98,18 @@ def test_views(golden):
     assert sum(ratings.values()) == 12
 
 
+def test_every_credit_has_its_earnings_and_rating(golden):
+    from marquee.plans.analytics import person_revenue_impact
+
+    credits = {
+        ("Harbor", 175, 7.5): [("director", "Ana Roe"), ("writer", "Ana Roe"), ("writer", "Bo Lin"), ("actor", "Cy Dunn"), ("actor", "Di Park")],
+        ("Echo", 80, 7.2): [("director", "Bo Lin"), ("director", "Ana Roe"), ("writer", "Bo Lin (story)"), ("writer", "N/A"), ("actor", "Cy Dunn"), ("actor", "Di Park")],
+        ("Quiet", None, None): [("actor", "Ed Voss")],
+    }
+    assert as_set(person_revenue_impact(golden[2])) == Counter([
+        (role, name, title, revenue, rating) for (title, revenue, rating), people in credits.items() for role, name in people])
+
+
 def test_lazy_and_saved_warehouse_agree(golden):
     film, revenues, wh = golden
     saved = W.Warehouse(**{t: df.cache() for t, df in wh.tables().items()})
