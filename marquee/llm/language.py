@@ -4,7 +4,8 @@ For every language, a suffix automaton of a sample of labelled text accepts
 exactly the strings that occur in the sample. A text is cut greedily into the
 longest phrases that the automaton knows. Text in the same language needs few,
 long phrases; ``phrases * log2(sample size) / characters`` estimates its cross
-entropy, and the language with the lowest estimate wins.
+entropy, and the language with the lowest estimate wins. Each language has an
+alphabet of its own, and letters outside it cost extra.
 
 Texts are cut into pieces of ``PIECE`` characters that are parsed side by side
 with array operations, so a long text costs no more per character than a short
@@ -26,32 +27,37 @@ from marquee.llm.workers import prepare
 
 PIECE = 256
 TEXTS = 500  # parsed at a time, which bounds a worker's memory
-LETTERS = 61
+LETTERS = 250  # of a language that have a symbol of their own; rarer ones share one, which matters to Chinese and Japanese only
+LITERAL = 16  # bits that it takes to write out a letter that a language does not use
 UNKNOWN = "und"
-_OTHER, _RARE, _PAD = 0, 1, 2  # codes of non-letters, of letters outside the alphabet, and of padding
-_WIDTH = LETTERS + 3
+# Codes of non-letters, of a language's rare letters, of padding, and of letters that the language does not use.
+_OTHER, _RARE, _PAD, _FOREIGN = range(4)
+# Numbers of no character, for padding and for all characters beyond 16 bits.
+_END, _BEYOND = 0xFFFF, 0xFFFE
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+@lru_cache(maxsize=1)
+def _no_alphabet() -> np.ndarray:
+    table = np.array([_FOREIGN if chr(c).isalpha() else _OTHER for c in range(0x10000)], np.uint8)
+    table[_END], table[_BEYOND] = _PAD, _RARE
+    return table
 
 
-def _alphabet(texts: list[str]) -> np.ndarray:
-    """Code of every character below 0x10000: the most frequent letters have one of their own."""
-    table = np.array([_RARE if chr(c).isalpha() else _OTHER for c in range(0x10000)], np.uint8)
-    counts = Counter(c for text in texts for c in text.lower() if c.isalpha() and ord(c) < 0x10000)
-    for code, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS], _PAD + 1):
-        table[ord(letter)] = code
-    return table
+def _alphabet(sample: str) -> tuple[np.ndarray, int]:
+    """Code of every character in the language of a sample, and the number of codes."""
+    table = _no_alphabet().copy()
+    counts = Counter(c for c in sample.lower() if c.isalpha() and ord(c) < _BEYOND)
+    for place, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))):
+        table[ord(letter)] = _FOREIGN + 1 + place if place < LETTERS else _RARE
+    return table, _FOREIGN + 1 + min(len(counts), LETTERS)
 
 
-def _encode(text: str, alphabet: np.ndarray) -> np.ndarray:
-    codes = _codes(text)
-    return np.where(codes < 0x10000, alphabet[np.minimum(codes, 0xFFFF)], _RARE).astype(np.uint8)
+def _characters(text: str) -> np.ndarray:
+    return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32), _BEYOND).astype(np.uint16)
 
 
-def automaton(symbols: np.ndarray) -> np.ndarray:
-    """Transitions of the suffix automaton of a text, one row per state; 0 where there is none."""
+def automaton(symbols: np.ndarray, codes: int) -> np.ndarray:
+    """Transitions of the suffix automaton of a text, one row per state and one column per code; 0 where there is none."""
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in symbols.tolist():
@@ -77,7 +83,7 @@ def automaton(symbols: np.ndarray) -> np.ndarray:
                     at = link[at]
                 link[target] = link[state] = clone
         last = state
-    table = np.zeros((len(following), _WIDTH), np.int32)
+    table = np.zeros((len(following), codes), np.min_scalar_type(len(following)))
     for state, edges in enumerate(following):
         for symbol, target in edges.items():
             table[state, symbol] = target
@@ -110,11 +116,14 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=2)
-def _automata(model: LanguageModel) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
-    """Alphabet, and automaton and sample size per language; built once per Python worker."""
-    alphabet = _alphabet(list(model.samples))
-    symbols = [_encode(sample, alphabet) for sample in model.samples]
-    return alphabet, [(automaton(s), len(s)) for s in symbols]
+def _automata(model: LanguageModel) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Alphabet, automaton and sample size per language; built once per Python worker."""
+    found = []
+    for sample in model.samples:
+        alphabet, codes = _alphabet(sample)
+        symbols = alphabet[_characters(sample)]
+        found.append((alphabet, automaton(symbols, codes), len(symbols)))
+    return found
 
 
 def train(labelled: DataFrame, passages: int = 64, characters: int = 320) -> LanguageModel:
@@ -141,17 +150,20 @@ def train(labelled: DataFrame, passages: int = 64, characters: int = 320) -> Lan
 
 def _entropies(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Estimated bits per character of every text (rows) in every language (columns)."""
-    alphabet, automata = _automata(model)
-    encoded = [_encode(text, alphabet) for text in texts]
-    lengths = np.array([len(x) for x in encoded], np.int64)
+    characters = [_characters(text) for text in texts]
+    lengths = np.array([len(x) for x in characters], np.int64)
     counts = -(-lengths // PIECE)
-    pieces = np.full((int(counts.sum()), PIECE), _PAD, np.uint8)
+    pieces = np.full((int(counts.sum()), PIECE), _END, np.uint16)
     flat, at = pieces.reshape(-1), 0
-    for symbols, count in zip(encoded, counts.tolist()):
-        flat[at:at + len(symbols)] = symbols
+    for own, count in zip(characters, counts.tolist()):
+        flat[at:at + len(own)] = own
         at += count * PIECE
     owner = np.repeat(np.arange(len(texts)), counts)
-    bits = [np.bincount(owner, phrases(pieces, table), len(texts)) * np.log2(size + 1) for table, size in automata]
+    bits = []
+    for alphabet, table, size in _automata(model):
+        symbols = alphabet[pieces]
+        cost = phrases(symbols, table) * np.log2(size + 1) + LITERAL * np.count_nonzero(symbols == _FOREIGN, axis=1)
+        bits.append(np.bincount(owner, cost, len(texts)))
     return np.stack(bits, 1) / np.maximum(lengths, 1)[:, None]
 
 

@@ -50,12 +50,63 @@ def test_language_on_held_out_documents(spark, sf01, odd):
     assert {row.lang_pred for row in language.identify(odd, language.train(empty(odd))).collect()} == {"und"}
 
 
+# Made up for this test: a few sentences in each language, the last of which is not learned.
+SENTENCES = {
+    "en": ["The old house stood at the end of the road.", "We went there every summer with our friends.", "Nobody knew who had built it or when.", "In the evening they sat there and told stories about the sea."],
+    "de": ["Das alte Haus stand am Ende der Straße.", "Wir fuhren jeden Sommer mit unseren Freunden dorthin.", "Niemand wusste, wer es gebaut hatte.", "Am Abend saßen sie dort und erzählten Geschichten über das Meer."],
+    "es": ["La casa vieja estaba al final del camino.", "Íbamos allí todos los veranos con nuestros amigos.", "Nadie sabía quién la había construido.", "Por la tarde se sentaban allí y contaban historias sobre el mar."],
+    "ru": ["Старый дом стоял в конце дороги.", "Мы ездили туда каждое лето с друзьями.", "Никто не знал, кто его построил.", "Вечером они сидели там и рассказывали истории о море."],
+    "uk": ["Старий будинок стояв у кінці дороги.", "Ми їздили туди кожного літа з друзями.", "Ніхто не знав, хто його збудував.", "Увечері вони сиділи там і розповідали історії про море."],
+    "el": ["Το παλιό σπίτι ήταν στο τέλος του δρόμου.", "Πηγαίναμε εκεί κάθε καλοκαίρι με τους φίλους μας.", "Κανείς δεν ήξερε ποιος το έχτισε.", "Το βράδυ κάθονταν εκεί και έλεγαν ιστορίες για τη θάλασσα."],
+    "ar": ["كان البيت القديم في نهاية الطريق.", "كنا نذهب إلى هناك كل صيف مع أصدقائنا.", "لم يعرف أحد من بناه.", "في المساء كانوا يجلسون هناك ويحكون قصصا عن البحر."],
+    "fa": ["خانه قدیمی در انتهای جاده بود.", "هر تابستان با دوستانمان به آنجا می‌رفتیم.", "هیچ کس نمی‌دانست چه کسی آن را ساخته است.", "عصرها آنجا می‌نشستند و درباره دریا داستان می‌گفتند."],
+    "ja": ["古い家は道の終わりにありました。", "私たちは毎年の夏に友達とそこへ行きました。", "誰がそれを建てたのか誰も知りませんでした。", "夕方になると彼らはそこに座って海の話をしました。"],
+    "zh": ["老房子在路的尽头。", "我们每年夏天都和朋友们一起去那里。", "没有人知道是谁建造了它。", "晚上他们坐在那里讲关于大海的故事。"],
+}
+
+
+def test_languages_in_six_scripts(spark):
+    learned = [(lang, text) for lang, texts in SENTENCES.items() for text in texts[:3]]
+    # Close relatives take more than three sentences to tell apart.
+    learned += [("ru", text) for text in ("Утром дети играли на берегу и собирали камни.", "Потом они возвращались домой и ели горячий суп.",
+                                          "Бабушка говорила, что раньше здесь жили рыбаки.", "Зимой дорога была закрыта из-за снега.")]
+    learned += [("uk", text) for text in ("Вранці діти гралися на березі й збирали каміння.", "Потім вони поверталися додому і їли гарячий суп.",
+                                          "Бабуся казала, що раніше тут жили рибалки.", "Взимку дорога була закрита через сніг.")]
+    model = language.train(spark.createDataFrame(learned, "lang string, text string"))
+    held_out = spark.createDataFrame([(lang, texts[3]) for lang, texts in SENTENCES.items()], "lang string, text string")
+    assert {r.lang: r.lang_pred for r in language.identify(held_out, model).collect()} == {lang: lang for lang in SENTENCES}
+
+
+def plain_phrases(text, sample):
+    """Number of greedy longest matches of a text in a sample."""
+    count, at = 0, 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at:at + size + 1] in sample:
+            size += 1
+        at, count = at + size, count + 1
+    return count
+
+
+def test_phrases_equal_plain_search():
+    for lang, sample in ((lang, "\n".join(texts[:3]).lower()) for lang, texts in SENTENCES.items()):
+        alphabet, codes = language._alphabet(sample)
+        table = language.automaton(alphabet[language._characters(sample)], codes)
+
+        def same(text):
+            """The text with all characters alike that share a code."""
+            return "".join(map(chr, alphabet[language._characters(text)] + 64))
+
+        for text in (texts[3].lower() for texts in SENTENCES.values()):
+            assert language.phrases(alphabet[language._characters(text)][None], table)[0] == plain_phrases(same(text), same(sample))
+
+
 def test_phrases_are_longest_matches():
     sample, text = "abracadabra", "abrazcadabrabr"
-    symbols = {c: k for k, c in enumerate("abrcdz", 3)}
+    symbols = {c: k for k, c in enumerate("abrcdz", 4)}
     import numpy as np
 
-    table = language.automaton(np.array([symbols[c] for c in sample], np.uint8))
+    table = language.automaton(np.array([symbols[c] for c in sample], np.uint8), 10)
     piece = np.array([[symbols[c] for c in text] + [language._PAD] * 4], np.uint8)
     # abra | z (unknown) | cadabra | br
     assert language.phrases(piece, table).tolist() == [4]
