@@ -14,23 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import analytics as A
 from marquee.plans import backfill as BF
 from marquee.plans import deliveries as D
+from marquee.plans import delivery_log as DL
 from marquee.plans import earnings as E
 from marquee.plans import film_matching as FM
+from marquee.plans import film_records as FR
 from marquee.plans import ingest as I
 from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import refresh as R
 from marquee.plans import restatements as RS
+from marquee.plans import tracker_files as TF
 from marquee.plans import views as V
 from marquee.plans import warehouse as W
 from marquee.schemas import RAW_SCHEMAS
 from marquee.session import work_folder
 from marquee.sources import revenue_csv as RC
 from marquee.sources.batches import BatchTables
+from marquee.sources.parts import PartedTable
 from marquee.sources.raw import RawTables
 from marquee.sources.store import TableStore
 from marquee.streaming import daily_late as SD
+from marquee.streaming import lookup_retries as LR
 from marquee.streaming import lookup_status as SL
 from marquee.streaming import revenue_ingest as SR
 from marquee.streaming import title_totals as ST
@@ -417,6 +422,12 @@ def streaming_revenue_ingest(spark: SparkSession, data_dir: str, folder: str | N
                                        store.root + "/_checkpoint")
 
 
+def streaming_lookup_retries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    out = folder or work_folder(spark, "streaming_lookup_retries")
+    return LR.streaming_lookup_retries(spark, stream_source(spark, data_dir, "lookup_responses"), out + "/retries",
+                                       out + "/_checkpoint")
+
+
 # --- added reports ------------------------------------------------------------------
 
 def weekday_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,3 +476,37 @@ def backfill_promoted_films(spark: SparkSession, data_dir: str, folder: str | No
     if not tables.batches():
         BF.save_warehouse(tables, raw.film, raw.revenues)
     return BF.backfill_promoted_films(tables, raw.film_temp, raw.revenues)
+
+
+def delivery_load_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all deliveries to the revenue stored in parts in ``folder``, set up on the first run; returns what each file replaced."""
+    raw = raw_tables(spark, data_dir)
+    folder = folder or work_folder(spark, "delivery_load_log")
+    table = PartedTable(spark, f"{folder}/revenues_per_day", "id")
+    if not table.exists():
+        DL.create_revenue_parts(table, raw.revenues)
+    return DL.delivery_load_log(table, BatchTables(spark, f"{folder}/log", last="replacements"), raw.revenue_csv)
+
+
+# --- films as single records ------------------------------------------------------------
+
+def film_master_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One record per film, saved as the ``film`` table of a store in ``folder``, from which the warehouse can be built."""
+    store = raw_store(spark, data_dir, "film_master_records", folder)
+    store.write(FR.film_master_records(raw_tables(spark, data_dir).film), "film")
+    return spark.read.parquet(store.path("film"))
+
+
+def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FR.namesake_groups(raw_tables(spark, data_dir).film)
+
+
+def film_release_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return FR.film_release_runs(raw.revenues, raw.film)
+
+
+def tracker_lookup_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the daily tracker in files by title and date; returns what each file holds."""
+    path = f"{folder or work_folder(spark, 'tracker_lookup_store')}/tracker"
+    return TF.stored_file_report(TF.store_tracker(warehouse(spark, data_dir), path))
