@@ -116,13 +116,18 @@ SAME = [
     (r"\blicence", "license"),
     (r" v(?:ersion)? ?(?=\d)", " version "),
     (r" (?:only|or later|or at your option any later version)$", ""),
-    (r"^(?:(?!(?:if|whether|when|unless|no|not|none|nothing) )(?:[^ ]+ ){1,8}?(?:is|are) )?(?:(?:also|hereby|made|freely|dual) )*"
+    (r"(?<=\d) (?:only|or later|or any later version)(?= )", ""),
+    (r"^(?:(?!(?:if|whether|when|unless|no|not|none|nothing) )(?:[^ ]+ ){1,8}?(?:is|are) )?(?:(?:also|hereby|made|freely|dual) ){0,5}"
      r"(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:(?:the|an?) )?",
      "licensed under "),
     (r"^(licensed under .*?) (?:the license|which is available .*|see .*|as found in .*)$", "$1"),
     (r"^neither the name of .* nor the names of (?:its|their|any) contributors", "neither the name of the copyright holder nor the names of its contributors"),
 ]
 
+# How a sentence or tag that lists several licences begins, and what stands between them.
+LISTED = r"^(licensed under|spdx license identifier) (?:(?:either|both|any|one) (?:of )?)?(?:the )?"
+BETWEEN = r" (?:or|and|with) (?:the )?(?:terms of )?(?:the )?"
+
 # Every known sentence holds one of these, so other texts need no splitting.
 HINTS = ["licen", "copyright", "reserved", "distribut", "hereby", "released", "published", "available", "provided", "covered", "version", "permission"]
 _END = r"(?<=[.!?:;])(?<!\b[vV]\.)(?<!Identifier:)\s+"
@@ -137,6 +142,13 @@ def _normalised(sentence: Column) -> Column:
     return plain
 
 
+def _statements(sentence: Column) -> Column:
+    """A normalised sentence as one statement per licence it lists: 'licensed under a or b' states a and b."""
+    opening = F.regexp_extract(sentence, LISTED, 1)
+    names = F.split(F.regexp_replace(F.regexp_replace(sentence, LISTED, ""), " at your option$", ""), BETWEEN)
+    return F.when(opening != "", F.transform(names, lambda name: F.concat(opening, F.lit(" "), name))).otherwise(F.array(sentence))
+
+
 def _named(sequence: Column) -> Column:
     """Licences of an ``,id,id,`` sequence; each rule takes its sentences out of what is left."""
     state = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("found"))
@@ -152,7 +164,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
 
     ``licences`` are the sorted names from ``RULES``; ``sentences`` the known
     sentence identifiers found, in text order. Sentences are recognised one per
-    line as well as wrapped over several lines of a paragraph. Documents without a known
+    line as well as wrapped over several lines of a paragraph. One that lists
+    several licences (``MIT OR Apache-2.0``) states each of them. Documents without a known
     sentence, NULL and empty texts give no row; each repeated row gives its own.
     Other columns are ignored.
     """
@@ -165,8 +178,9 @@ def find_licences(documents: DataFrame) -> DataFrame:
         rows.select("doc_id", "row", F.monotonically_increasing_id().alias("way"), "parts")
         .select("doc_id", "row", "way", F.posexplode("parts").alias("at", "part"))
         .select("doc_id", "row", "way", "at", _normalised(F.col("part")).alias("sentence"))
+        .select("doc_id", "row", "way", "at", F.posexplode(_statements(F.col("sentence"))).alias("place", "sentence"))
         .join(F.broadcast(known), "sentence")
-        .groupBy("doc_id", "row", "way").agg(F.sort_array(F.collect_list(F.struct("at", "id")))["id"].alias("ids"))
+        .groupBy("doc_id", "row", "way").agg(F.sort_array(F.collect_list(F.struct("at", "place", "id")))["id"].alias("ids"))
     )
     sequence = F.concat(F.lit(","), F.array_join("ids", ",,"), F.lit(","))
     return (

@@ -243,3 +243,20 @@ def test_standard_notices_of_common_licences(spark):
     rows = [(i, name, text) for i, (name, text) in enumerate((name, text) for name, some in texts.items() for text in some)]
     found = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")).collect()}
     assert found == {i: [name] for i, name, _ in rows if name}
+
+
+def test_several_licences_in_one_statement(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option": ["Apache-2.0", "MIT"],
+        "The code is dual licensed under the MIT License and the\nApache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "This article is available under CC BY-SA 4.0 and was written by Ann": ["CC-BY-SA-4.0"],
+        "It is not licensed under the MIT License or the Apache License, Version 2.0.": None,
+        "Licensed under the rules of chess or of draughts.": None,
+        "This text is " + "also made " * 50_000 + "licensed under nothing.": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.find_licences(frame).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
