@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marquee.functions import clean_title, parse_int, rating_format, strip_ws
 from marquee.functions.unicode import casefold_spaces, nfkc_casefold_spaces
@@ -50,37 +50,43 @@ def revenue_row_checks(revenues: DataFrame) -> DataFrame:
 
 
 def unmatched_reasons(revenues: DataFrame, film: DataFrame) -> DataFrame:
-    """Every revenue row with its cleaned title and reason: null_distributor, unknown_title or matched."""
+    """Fate of revenue per spelling of a title: ``clean_title, reason, rows, revenue``.
+
+    ``reason`` is null_distributor, unknown_title or matched. Rows are summed
+    per title before films are looked up, so no title is too large for the join.
+    """
     titles = film.where(F.col("Title").isNotNull()).select(F.col("Title").alias("_ft")).distinct().withColumn("_known", F.lit(True))
-    rows = revenues.withColumn("_clean_title", clean_title("title"))
-    joined = rows.join(titles, F.col("_clean_title") == F.col("_ft"), "left")
+    spellings = revenues.groupBy("title", F.col("distributor").isNull().alias("_no_distributor")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"))
+    joined = spellings.withColumn("clean_title", clean_title("title")).join(titles, F.col("clean_title") == F.col("_ft"), "left")
     reason = (
-        F.when(F.col("distributor").isNull(), F.lit("null_distributor"))
+        F.when(F.col("_no_distributor"), F.lit("null_distributor"))
         .when(F.col("_known").isNull(), F.lit("unknown_title"))
         .otherwise(F.lit("matched"))
     )
-    return joined.withColumn("reason", reason).drop("_ft", "_known")
+    return joined.select("clean_title", reason.alias("reason"), "rows", "revenue")
 
 
 def unmatched_revenue_report(revenues: DataFrame, film: DataFrame) -> DataFrame:
     """Revenue rows by fate: reaches the fact, or dropped for a NULL distributor or unknown title."""
     return unmatched_reasons(revenues, film).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.sum("revenue").alias("revenue"),
-        F.countDistinct("_clean_title").alias("titles"),
+        F.countDistinct("clean_title").alias("titles"),
     )
 
 
 def revenue_reconciliation(revenues: DataFrame, film: DataFrame, wh: Warehouse) -> DataFrame:
     """Raw revenue against the fact total: dropped rows and revenue added by title fan-out."""
-    reasons = unmatched_reasons(revenues, film)
-    raw = reasons.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("raw_revenue"),
-        F.coalesce(F.sum(F.when(F.col("reason") == "matched", F.col("revenue"))), F.lit(0)).alias("matched_revenue"),
-        F.count_if(F.col("reason") != "matched").alias("dropped_rows"),
-        F.coalesce(F.sum(F.when(F.col("reason") != "matched", F.col("revenue"))), F.lit(0)).alias("dropped_revenue"),
-    )
+    matched = F.col("reason") == "matched"
+
+    def total(name: str, column: str, condition: Column | None = None) -> Column:
+        value = F.col(column) if condition is None else F.when(condition, F.col(column))
+        return F.coalesce(F.sum(value), F.lit(0)).alias(name)
+
+    raw = unmatched_reasons(revenues, film).agg(
+        total("raw_rows", "rows"), total("raw_revenue", "revenue"), total("matched_revenue", "revenue", matched),
+        total("dropped_rows", "rows", ~matched), total("dropped_revenue", "revenue", ~matched))
     fact = wh.film_revenue().agg(
         F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("fact_rows"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("fact_revenue"),
@@ -105,14 +111,15 @@ def title_fanout_report(revenues: DataFrame, film: DataFrame) -> DataFrame:
     return joined.select("title", "films", rr.alias("revenue_rows"), (F.col("films") * rr).alias("fact_rows"))
 
 
-KEY_REFERENCES = [
-    ("film_genre", "dim_film_id", "dim_film"), ("film_genre", "dim_genre_id", "dim_genre"),
-    ("dim_director", "dim_film_id", "dim_film"), ("dim_director", "dim_person_id", "dim_person"),
-    ("dim_actor", "dim_film_id", "dim_film"), ("dim_actor", "dim_person_id", "dim_person"),
-    ("dim_writer", "dim_film_id", "dim_film"), ("dim_writer", "dim_person_id", "dim_person"),
-    ("fact_daily_revenue", "dim_film_id", "dim_film"), ("fact_daily_revenue", "dim_distributor_id", "dim_distributor"),
-    ("fact_rating", "dim_film_id", "dim_film"),
-]
+# Keys of bridges and facts, with the dimension that each belongs to.
+KEY_REFERENCES = {
+    "film_genre": {"dim_film_id": "dim_film", "dim_genre_id": "dim_genre"},
+    "dim_director": {"dim_film_id": "dim_film", "dim_person_id": "dim_person"},
+    "dim_actor": {"dim_film_id": "dim_film", "dim_person_id": "dim_person"},
+    "dim_writer": {"dim_film_id": "dim_film", "dim_person_id": "dim_person"},
+    "fact_daily_revenue": {"dim_film_id": "dim_film", "dim_distributor_id": "dim_distributor"},
+    "fact_rating": {"dim_film_id": "dim_film"},
+}
 DIMENSIONS = ["dim_film", "dim_genre", "dim_person", "dim_distributor"]
 
 
@@ -120,8 +127,8 @@ def warehouse_integrity_check(wh: Warehouse) -> DataFrame:
     """Key checks: unique non-NULL dimension ids, and no orphan keys in bridges and facts.
 
     All dimension ids are stacked into one (dimension, id) table and all
-    foreign keys into one (check, dimension, key) table, so the whole check
-    is two aggregations and one anti join whatever the number of tables.
+    foreign keys into one (check, dimension, key) table. Each bridge and fact is
+    built once for both of its keys, and keys are counted before they are looked up.
     """
     spark = wh.dim_film.sparkSession
     ids = None
@@ -132,14 +139,17 @@ def warehouse_integrity_check(wh: Warehouse) -> DataFrame:
     unique = per_id.where(F.col("id").isNull() | (F.col("n") > 1)).groupBy(
         F.concat(F.lit("unique:"), F.col("dim")).alias("check_name")).agg(F.sum("n").alias("violations"))
     refs = None
-    for table, column, dim in KEY_REFERENCES:
-        part = getattr(wh, table).select(
-            F.lit(f"orphan:{table}.{column}").alias("check_name"), F.lit(dim).alias("dim"), F.col(column).alias("key"))
+    for table, keys in KEY_REFERENCES.items():
+        # Pairs of keys repeat for every day and rating, so they are counted before they are taken apart.
+        pairs = getattr(wh, table).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        part = pairs.select("n", F.inline(F.array(*[
+            F.struct(F.lit(f"orphan:{table}.{column}").alias("check_name"), F.lit(dim).alias("dim"), F.col(column).alias("key"))
+            for column, dim in keys.items()])))
         refs = part if refs is None else refs.unionByName(part)
     known = per_id.where(F.col("id").isNotNull()).select(F.col("dim").alias("_dim"), F.col("id").alias("_id"))
     orphans = refs.join(known, (F.col("dim") == F.col("_dim")) & (F.col("key") == F.col("_id")), "left_anti").groupBy(
-        "check_name").agg(F.count(F.lit(1)).alias("violations"))
-    names = [f"unique:{d}" for d in DIMENSIONS] + [f"orphan:{t}.{c}" for t, c, _ in KEY_REFERENCES]
+        "check_name").agg(F.sum("n").alias("violations"))
+    names = [f"unique:{d}" for d in DIMENSIONS] + [f"orphan:{t}.{c}" for t, keys in KEY_REFERENCES.items() for c in keys]
     checks = spark.createDataFrame([(n,) for n in names], "check_name string")
     found = unique.unionByName(orphans)
     return checks.join(found, "check_name", "left").select(
