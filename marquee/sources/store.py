@@ -63,6 +63,12 @@ class TableStore:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(self.path(name))
 
+    def read_before(self, name: str, version: int) -> DataFrame | None:
+        """The rows of all committed versions of ``name`` older than ``version`` together, None without any."""
+        older = [int(v[1:]) for v in self._versions(name) if int(v[1:]) < version]
+        paths = [f"{self.root}/{name}/v{number:06d}" for number in older if self.is_committed(name, number)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     # -- writes -------------------------------------------------------------
     def is_committed(self, name: str, version: int) -> bool:
         return self.exists(f"{self.root}/{name}/v{version:06d}/_SUCCESS")

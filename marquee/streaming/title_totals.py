@@ -1,41 +1,23 @@
 """Running revenue per cleaned title over a stream of delivered revenue lines.
 
-For each report id only its latest delivered row counts. The latest row of
-every id is kept in Spark's state store by ``applyInPandasWithState``; when a
-later delivery restates an id the job emits a retraction of the old row and
-the new row, so the title totals are maintained from small per-batch deltas
-instead of being recomputed from all rows.
+For each report id only its latest delivered row counts. Each micro-batch keeps
+the latest row of every id that it changes, next to the row it replaces. The
+title totals are maintained from these changes instead of being recomputed from
+all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions import clean_title
+from marquee.operators.latest import latest_by
 from marquee.schemas import REVENUE_CSV_SCHEMA
-from marquee.session import ship_package
 from marquee.sources.revenue_csv import delivered_rows
 from marquee.streaming.common import read_stream, run_available
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("d_rows", T.LongType()),
-    T.StructField("d_revenue", T.LongType()),
-    T.StructField("d_valued", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_number", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("revenue", T.LongType()),
-])
 ORDER = ["received_at", "file_name", "line_number"]
+CHANGES, TOTALS = "title_changes", "running_totals"
 
 
 def delivery_keyed(lines: DataFrame) -> DataFrame:
@@ -45,44 +27,34 @@ def delivery_keyed(lines: DataFrame) -> DataFrame:
         F.concat(F.lit("id:"), F.col("id")),
         F.concat(F.lit("line:"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string")),
     )
-    return rows.select(key.alias("key"), *ORDER, clean_title("title").alias("title"), "revenue")
+    return rows.select(key.alias("key"), *ORDER, "title", "revenue")
 
 
-def _latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(ORDER, kind="mergesort").iloc[-1]
-    candidate = (newest["received_at"], newest["file_name"], int(newest["line_number"]))
-    out = []
-    if state.exists:
-        old = state.get
-        if candidate <= (pd.Timestamp(old[0]), old[1], int(old[2])):
-            return
-        out.append((old[3], -1, -(old[4] or 0), -1 if old[4] is not None else 0))
-    revenue = None if pd.isna(newest["revenue"]) else int(newest["revenue"])
-    title = None if pd.isna(newest["title"]) else newest["title"]
-    out.append((title, 1, revenue or 0, 1 if revenue is not None else 0))
-    state.update((candidate[0].to_pydatetime(), candidate[1], candidate[2], title, revenue))
-    yield pd.DataFrame(out, columns=["title", "d_rows", "d_revenue", "d_valued"])
+def latest_changes(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The latest row of every id that ``lines`` change, with the row it replaces as ``old`` (NULL for a new id)."""
+    newest = latest_by(delivery_keyed(lines), ["key"], ORDER).withColumn("title", clean_title("title"))
+    if earlier is None:
+        return newest.withColumn("old", F.lit(None).cast("struct<title: string, revenue: bigint>"))
+    held = earlier.groupBy("key").agg(
+        F.max(F.struct(*ORDER)).alias("seen"), F.max_by(F.struct("title", "revenue"), F.struct(*ORDER)).alias("old"))
+    return newest.join(held, "key", "left").where(F.col("seen").isNull() | (F.struct(*ORDER) > F.col("seen"))).drop("seen")
 
 
-def title_deltas(lines: DataFrame) -> DataFrame:
-    """Retract/add deltas of (title, rows, revenue) as ids are delivered and restated."""
-    ship_package(lines.sparkSession)
-    keyed = delivery_keyed(lines)
-    return keyed.groupBy("key").applyInPandasWithState(
-        _latest_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def title_deltas(changes: DataFrame) -> DataFrame:
+    """What a batch of changes adds to each title: ``title, rows, revenue_sum, valued``."""
+    added = changes.select(F.lit(1).alias("sign"), "title", "revenue")
+    retracted = changes.where(F.col("old").isNotNull()).select(F.lit(-1).alias("sign"), "old.title", "old.revenue")
+    return added.unionByName(retracted).groupBy("title").agg(
+        F.sum("sign").alias("rows"), F.sum(F.col("sign") * F.coalesce("revenue", F.lit(0))).alias("revenue_sum"),
+        F.sum(F.when(F.col("revenue").isNotNull(), F.col("sign")).otherwise(0)).alias("valued"))
 
 
 def merge_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """Title totals after adding a batch of deltas (titles matched null-safely)."""
-    batch = deltas.groupBy("title").agg(
-        F.sum("d_rows").alias("rows"), F.sum("d_revenue").alias("revenue_sum"), F.sum("d_valued").alias("valued"))
-    if previous is None:
-        merged = batch
-    else:
-        merged = previous.unionByName(batch).groupBy("title").agg(
+    if previous is not None:
+        deltas = previous.unionByName(deltas).groupBy("title").agg(
             F.sum("rows").alias("rows"), F.sum("revenue_sum").alias("revenue_sum"), F.sum("valued").alias("valued"))
-    return merged.where(F.col("rows") != 0)
+    return deltas.where(F.col("rows") != 0)
 
 
 def totals_view(totals: DataFrame) -> DataFrame:
@@ -93,23 +65,23 @@ def streaming_title_totals(spark: SparkSession, source: str, store, checkpoint:
                            files_per_batch: int | None = None) -> DataFrame:
     """Run the totals stream over all available delivered lines; returns the totals.
 
-    The totals table is saved once per micro-batch under the batch's own
-    version number, so a batch replayed after a failure finds its version
+    Changes and totals are saved once per micro-batch under the batch's own
+    version number, so a batch replayed after a failure finds its totals
     committed and is not counted twice.
     """
     lines = read_stream(spark, source, REVENUE_CSV_SCHEMA, files_per_batch)
-    deltas = title_deltas(lines)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.is_committed("title_totals", version):
+        if store.is_committed(TOTALS, version):
             return
-        previous = store.read("title_totals") if store.has("title_totals") else None
-        store.write(merge_totals(previous, batch), "title_totals", version=version)
+        changes = store.write(latest_changes(batch, store.read_before(CHANGES, version)), CHANGES, version=version)
+        previous = store.read(TOTALS) if store.has(TOTALS) else None
+        store.write(merge_totals(previous, title_deltas(changes)), TOTALS, version=version)
 
-    query = (deltas.writeStream.outputMode("append").foreachBatch(apply)
+    query = (lines.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
-    if not store.has("title_totals"):
+    if not store.has(TOTALS):
         return totals_view(spark.createDataFrame([], "title string, rows bigint, revenue_sum bigint, valued bigint"))
-    return totals_view(store.read("title_totals"))
+    return totals_view(store.read(TOTALS))

@@ -1,5 +1,6 @@
 """Streaming jobs against batch results and plain-Python versions, over several batches and a restart."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -67,3 +68,20 @@ def test_revenue_ingest_equals_merge(spark, raw, scratch):
     got = revenue_ingest.streaming_revenue_ingest(spark, source, store, scratch + "/ck", files_per_batch=2)
     want = D.merge_revenue_deliveries(raw.revenues, raw.revenue_csv)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_title_changes_retract_what_an_id_held(spark):
+    """Lines made up for this test: a restated id, one repeated by an earlier delivery, and a line without an id."""
+    header = "file_name string, line_number long, line string, received_at timestamp"
+
+    def lines(day, *texts):
+        time = dt.datetime(2025, 11, day)
+        return spark.createDataFrame([(f"f{day}.csv", i, text, time) for i, text in enumerate(texts, 2)], header)
+
+    first = title_totals.latest_changes(lines(2, "R1,2025-11-01,Tide,10,1,X", "R2,2025-11-01,Tide,5,1,X", ",2025-11-01,Tide,,1,X"), None)
+    second = title_totals.latest_changes(lines(3, "R1,2025-11-01,Harbor2020 IMAX,7,1,X"), first)
+    late = title_totals.latest_changes(lines(1, "R2,2025-11-01,Tide,99,1,X"), first)
+    assert {tuple(r) for r in title_totals.title_deltas(first).collect()} == {("Tide", 3, 15, 2)}
+    assert {tuple(r) for r in title_totals.title_deltas(second).collect()} == {("Tide", -1, -10, -1), ("Harbor", 1, 7, 1)}
+    assert late.count() == 0
+    assert "Pandas" not in second._jdf.queryExecution().toString()
