@@ -30,7 +30,7 @@ def store_tracker(wh: Warehouse, path: str) -> DataFrame:
 
 def stored_file_report(tracker: DataFrame) -> DataFrame:
     """Rows, revenue and the range of dates and titles of every file of a stored tracker."""
-    name = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("file_name")
-    return tracker.groupBy(name).agg(
+    files = tracker.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"), F.min("date").alias("min_date"), F.max("date").alias("max_date"),
         F.min("title").alias("min_title"), F.max("title").alias("max_title"))
+    return files.select(F.substring_index("path", "/", -3).alias("file_name"), *files.columns[1:])
