@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marquee.functions import clean_title, parse_int, rating_format, strip_ws
 from marquee.functions.unicode import casefold_spaces, nfkc_casefold_spaces
@@ -21,11 +21,12 @@ def _copies(revenues: DataFrame) -> DataFrame:
 
 
 def dedup_revenue_rows(revenues: DataFrame) -> DataFrame:
-    """Distinct revenue rows with copy counts, flagging ids that still carry other figures."""
-    distinct = _copies(revenues)
-    per_id = distinct.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_variants"))
-    joined = distinct.join(per_id, F.col("id").eqNullSafe(F.col("_id")), "left")
-    return joined.select(*REVENUE_COLUMNS, "copies", (F.col("_variants") > 1).alias("conflicting"))
+    """Distinct revenue rows with copy counts, flagging ids that still carry other figures.
+
+    Rows are dealt out by id once; copies and figures of one id then lie together.
+    """
+    variants = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return _copies(revenues.repartition("id")).select(*REVENUE_COLUMNS, "copies", (variants > 1).alias("conflicting"))
 
 
 def revenue_row_checks(revenues: DataFrame) -> DataFrame:

@@ -11,3 +11,8 @@ def test_file_names_are_cut_after_grouping(spark, sf001):
     report = jobs.tracker_lookup_store(spark, sf001)
     assert "regexp_extract" not in optimized(report)
     assert report.where("file_name rlike '^titles=[0-9]+/dates=[0-9]+/[^/]+$'").count() == report.count()
+
+
+def test_copies_and_conflicts_of_an_id_need_one_shuffle(spark, sf001):
+    plan = jobs.dedup_revenue_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
