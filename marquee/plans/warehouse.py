@@ -178,6 +178,16 @@ def matched_revenues(revenues: DataFrame, known_title: Column | None = None) ->
     return rows.withColumn("_clean_title", cleaned if known_title is None else F.coalesce(known_title, cleaned))
 
 
+def with_clean_title(rows: DataFrame) -> DataFrame:
+    """Add ``_clean_title``, computed once for each of ``rows``.
+
+    It comes from a one-element generator, so later conditions and joins on it
+    stay above an earlier grouping by title. Otherwise the optimizer moves them
+    below it, where they clean the title of every single daily figure.
+    """
+    return rows.select("*", F.explode(F.array(clean_title("title"))).alias("_clean_title"))
+
+
 def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, known_title: Column | None = None, *more: Column) -> DataFrame:
     """Each revenue row with a distributor, once per film whose title equals its cleaned title.
 
@@ -281,7 +291,7 @@ class Warehouse:
             self.revenues.where(F.col("distributor").isNotNull())
             .groupBy(F.col("title"), *parts).agg(*measures)
         )
-        per_title = by_spelling.groupBy(clean_title("title").alias("_clean_title"), *by).agg(
+        per_title = with_clean_title(by_spelling).groupBy("_clean_title", *by).agg(
             F.sum("revenue").alias("revenue"),
             F.sum("fact_rows").alias("fact_rows"),
             F.sum("theaters_total").alias("theaters_total"),
@@ -307,7 +317,7 @@ class Warehouse:
         # They are summed per raw title first, so that only distinct titles are cleaned.
         by_spelling = self.revenues.where(F.col("distributor").isNotNull()).groupBy("date", "title").agg(
             F.sum(theaters).alias("_theaters"), F.sum(revenue).alias("_revenue"))
-        per_title = by_spelling.groupBy("date", clean_title("title").alias("_clean_title")).agg(
+        per_title = with_clean_title(by_spelling).groupBy("date", "_clean_title").agg(
             F.sum("_theaters").alias("_theaters"), F.sum("_revenue").alias("_revenue"))
         films = self.dim_film if self.film is None else self.film.select(F.col("Title").alias("title"))
         copies = films.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_films"))

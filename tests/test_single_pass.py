@@ -16,3 +16,8 @@ def test_file_names_are_cut_after_grouping(spark, sf001):
 def test_copies_and_conflicts_of_an_id_need_one_shuffle(spark, sf001):
     plan = jobs.dedup_revenue_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_titles_are_cleaned_once_and_not_per_figure(spark, sf001):
+    for job in (jobs.pending_titles, jobs.revenue_tracker_view, jobs.film_country_view):
+        assert optimized(job(spark, sf001)).count("regexp_replace(") == 1, job.__name__
