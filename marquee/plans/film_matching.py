@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.functions import clean_title, release_date
 from marquee.functions.unicode import nfkc_casefold_spaces, title_forms
+from marquee.operators.spread import spread_join
 from marquee.plans.warehouse import dim_film, fact_daily_revenue, matched_revenues
 
 
@@ -41,7 +42,7 @@ def single_film_daily_revenue(revenues: DataFrame, film: DataFrame) -> DataFrame
     in_period = F.when(date.isNull(), F.col("since").isNull()).otherwise(
         (F.col("since").isNull() | (date >= F.col("since"))) & (F.col("until").isNull() | (date < F.col("until"))))
     rows = matched_revenues(revenues).drop("title")
-    return rows.join(film_periods(film), (F.col("_clean_title") == F.col("title")) & in_period).select(
+    return spread_join(rows, "_clean_title", film_periods(film), "title", in_period).select(
         "date", "title", "imdb_id", "release", "distributor", "theaters", "revenue")
 
 

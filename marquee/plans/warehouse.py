@@ -28,6 +28,7 @@ from marquee.functions import (
     year_number,
 )
 from marquee.operators.copies import expand_copies
+from marquee.operators.spread import spread_join
 from marquee.schemas import FILM_COLUMNS
 
 # Natural keys of the name-keyed dimensions.
@@ -194,7 +195,7 @@ def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, known_title:
     ``known_title`` names the film title of rows whose own title is an alias;
     ``more`` are further columns to keep.
     """
-    joined = matched_revenues(revenues, known_title).join(_film_ids(dim_film_df), F.col("_clean_title") == F.col("_film_title"))
+    joined = spread_join(matched_revenues(revenues, known_title), "_clean_title", _film_ids(dim_film_df), "_film_title")
     return joined.select("date", "dim_film_id", distributor_key("distributor").alias("dim_distributor_id"), "theaters", "revenue", *more)
 
 
