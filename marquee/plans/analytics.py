@@ -228,16 +228,20 @@ def revenue_day_over_day(wh: Warehouse) -> DataFrame:
 
 
 def revenue_gap_fill(wh: Warehouse) -> DataFrame:
-    """Daily series per title from first to last report, missing days filled with zeros."""
-    daily = wh.title_daily()
-    spans = daily.groupBy("title").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = spans.select("title", F.explode(F.sequence("_first", "_last")).alias("date"))
-    joined = days.join(daily, ["title", "date"], "left")
-    filled = F.col("revenue").isNull()
-    return joined.select(
+    """Daily series per title from first to last report, missing days filled with zeros.
+
+    Each report brings the days up to the next one, so the series is built and dealt out once.
+    """
+    daily = wh.title_daily().where(F.col("date").isNotNull())
+    following = F.lead("date").over(Window.partitionBy("title").orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = daily.withColumn("_until", until).select(
+        "title", "theaters", "revenue", F.posexplode(F.sequence("date", "_until")).alias("_place", "date"))
+    filled = F.col("_place") > 0
+    return days.select(
         "title", "date",
-        F.coalesce("theaters", F.lit(0)).cast("long").alias("theaters"),
-        F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue"),
+        F.when(filled, 0).otherwise(F.col("theaters")).cast("long").alias("theaters"),
+        F.when(filled, 0).otherwise(F.col("revenue")).cast("long").alias("revenue"),
         filled.alias("filled"),
     )
 

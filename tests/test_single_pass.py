@@ -21,3 +21,7 @@ def test_copies_and_conflicts_of_an_id_need_one_shuffle(spark, sf001):
 def test_titles_are_cleaned_once_and_not_per_figure(spark, sf001):
     for job in (jobs.pending_titles, jobs.revenue_tracker_view, jobs.film_country_view):
         assert optimized(job(spark, sf001)).count("regexp_replace(") == 1, job.__name__
+
+
+def test_daily_figures_are_built_once(spark, sf001):
+    assert optimized(jobs.revenue_gap_fill(spark, sf001)).count("regexp_replace(") == 1
