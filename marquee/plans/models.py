@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.functions import list_items, parse_int, runtime_minutes
+from marquee.operators.scratch import Scratch
 from marquee.plans.warehouse import Warehouse
 
 # --------------------------------------------------------------------------
@@ -84,7 +85,8 @@ def daily_revenue_forecast(wh: Warehouse, start: dt.date = FORECAST_START, horiz
     Output rows are the tracker rows from ``start`` on whose title reported
     before ``start``, with the actual revenue beside the forecast.
     """
-    daily = wh.title_daily().select("title", "date", "revenue")
+    figures = wh.title_daily().select("title", "date", "revenue")
+    daily = Scratch(figures.sparkSession, "forecast").save(figures, "daily")  # every season and level reads it again
     level, decay = _choose(daily, start, horizon_days, seasons, margin)
     fit = _levels(daily.where(F.col("date") < F.lit(start)))
     future = daily.where(F.col("date") >= F.lit(start)).join(fit, "title")

@@ -25,3 +25,7 @@ def test_titles_are_cleaned_once_and_not_per_figure(spark, sf001):
 
 def test_daily_figures_are_built_once(spark, sf001):
     assert optimized(jobs.revenue_gap_fill(spark, sf001)).count("regexp_replace(") == 1
+
+
+def test_forecast_reads_saved_figures(spark, sf001):
+    assert "regexp_replace(" not in optimized(jobs.daily_revenue_forecast(spark, sf001))
