@@ -1,8 +1,11 @@
-"""Filters with SQL ``NOT IN`` semantics."""
+"""Filters by whether another table holds a value."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+# Bits that stand for all keys in split_by_keys: 16 MB however many keys there are.
+KEY_BITS = 1 << 27
 
 
 def not_in_filter(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
@@ -22,3 +25,32 @@ def not_in_filter(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     distinct_right = right.where(rv.isNotNull()).select(rv.alias("_r")).distinct()
     anti = left.join(distinct_right, F.col(left_col) == F.col("_r"), "left_anti")
     return anti.where((n_right == 0) | ((n_null == 0) & F.col(left_col).isNotNull()))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may be among ``keys``, and those whose ``key`` surely is not.
+
+    Every key sets one bit, chosen by its hash, and a row whose bit is not set
+    has no partner. The bits go to all tasks, so no row is shuffled. A join of
+    the first part alone then moves few rows of a large table where few change.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(KEY_BITS))
+
+    def word(value: Column) -> Column:
+        return F.shiftright(place(value), 6)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (place(value) % 64).cast("int"))
+
+    k = F.col(key)
+    words = keys.where(k.isNotNull()).groupBy(word(k).alias("_word")).agg(F.bit_or(bit(k)).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word(k) == F.col("_word"), "left")
+    maybe = k.isNotNull() & F.coalesce(F.col("_bits").bitwiseAND(bit(k)) != 0, F.lit(False))
+    return marked.where(maybe).select(*rows.columns), marked.where(~maybe).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is NULL or not among ``keys``."""
+    maybe, others = split_by_keys(rows, keys, key)
+    return maybe.join(keys.select(key), key, "left_anti").unionByName(others)

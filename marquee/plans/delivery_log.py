@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from marquee.operators.membership import split_by_keys
 from marquee.operators.scratch import Scratch
 from marquee.plans.deliveries import ORDER
 from marquee.schemas import REVENUE_COLUMNS
@@ -33,7 +34,8 @@ def replacements(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     ``revenue_change``, and ``last`` for the row that its id ends up with.
     """
     figures = F.struct(*REVENUE_COLUMNS)
-    held = stored.join(delivered.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+    restated, _ = split_by_keys(stored, delivered, "id")
+    held = restated.join(delivered.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
         F.min(figures).alias("least"), F.max(figures).alias("greatest"), F.sum(F.coalesce("revenue", F.lit(0))).alias("held_revenue"),
         F.coalesce(F.max("file_name"), F.lit(LOADED)).alias("held_file"), F.max(F.struct(*ORDER)).alias("seen"))
     new = delivered.join(held, "id", "left").where(F.col("seen.file_name").isNull() | (F.struct(*ORDER) > F.col("seen")))

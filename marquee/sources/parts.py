@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marquee.operators.scratch import Scratch
+from marquee.operators.membership import split_by_keys
 
 PARTS = 64
 
@@ -39,22 +39,28 @@ class PartedTable:
         return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
 
     def create(self, rows: DataFrame) -> None:
-        self._write(rows, "errorifexists")
+        self._write(self._dealt(rows), "errorifexists")
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Put ``rows`` in place of all stored rows with their keys; returns the numbers of the parts rewritten.
 
-        The new parts are complete before the first old one is replaced. A run
-        that stops in between leaves each part either old or new, and the same
-        call brings the rest up to date.
+        The new parts are complete before the first old one is replaced: Spark
+        writes them beside the table and moves them in at the end. A run that
+        stops in between leaves each part either old or new, and the same call
+        brings the rest up to date. Rows that stay are not shuffled, since the
+        files they come from hold one part each.
         """
         parts = self.parts_of(rows)
         if parts:
-            keys = rows.select(self.key).distinct()
-            kept = self.read(parts).join(keys, self.key, "left_anti")
-            self._write(Scratch(self.spark, "parts").save(kept.unionByName(rows), "new"), "overwrite")
+            stored = self.spark.read.parquet(self.path).where(F.col("part").isin(parts))
+            maybe, others = split_by_keys(stored, rows, self.key)
+            moved = maybe.drop("part").join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
+            self._write(others.unionByName(self._dealt(moved)), "overwrite")
         return sorted(parts)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", self._part(rows)).hint("rebalance", "part")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.withColumn("part", self._part(rows)).hint("rebalance", "part").write.mode(mode)
+        (rows.write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path))
