@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from marquee.functions import clean_title
 from marquee.operators.latest import latest_by
+from marquee.operators.membership import without_keys
+from marquee.operators.scratch import Scratch
 from marquee.schemas import REVENUE_COLUMNS
 from marquee.sources.revenue_csv import delivered_rows
 
@@ -24,15 +26,19 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     return latest_by(keyed, ["id"], ORDER, [c for c in REVENUE_COLUMNS if c != "id"] + ORDER)
 
 
+def saved_deliveries(lines: DataFrame) -> DataFrame:
+    """The winning delivered row per id, parsed once and saved for the steps that use it."""
+    return Scratch(lines.sparkSession, "deliveries").save(latest_deliveries(delivered_rows(lines)), "latest")
+
+
 def upsert_revenues(revenues: DataFrame, latest: DataFrame) -> DataFrame:
     """Loaded rows of untouched ids plus one latest row per delivered id."""
-    untouched = revenues.join(latest.select(F.col("id").alias("_id")), F.col("id") == F.col("_id"), "left_anti")
-    return untouched.unionByName(latest.select(*REVENUE_COLUMNS))
+    return without_keys(revenues, latest, "id").unionByName(latest.select(*REVENUE_COLUMNS))
 
 
 def merge_revenue_deliveries(revenues: DataFrame, lines: DataFrame) -> DataFrame:
     """The revenue table after upserting every valid delivered line, latest delivery winning."""
-    return upsert_revenues(revenues, latest_deliveries(delivered_rows(lines)))
+    return upsert_revenues(revenues, saved_deliveries(lines))
 
 
 def apply_deliveries(store, lines: DataFrame) -> DataFrame:

@@ -180,3 +180,12 @@ def test_jobs_write_what_they_return(spark, sf001, scratch):
     assert Counter(tuple(r) for r in merged.collect()) == want
     again = jobs.merge_revenue_deliveries(spark, sf001, scratch)
     assert Counter(tuple(r) for r in again.collect()) == want
+
+
+def test_upsert_shuffles_few_of_the_loaded_rows(spark, scratch):
+    loaded = spark.range(20000).selectExpr("'made up ' || id id", "date'2024-01-01' date", "'t' title", "id revenue", "'1' theaters", "'d' distributor")
+    loaded.write.parquet(f"{scratch}/loaded")
+    loaded = spark.read.parquet(f"{scratch}/loaded")
+    merged = D.upsert_revenues(loaded, loaded.where("revenue < 10").withColumn("revenue", F.lit(-1).cast("long")))
+    assert merged.count() == 20000 and merged.where("revenue = -1").count() == 10
+    assert "_bits" in merged._jdf.queryExecution().optimizedPlan().toString()
