@@ -97,13 +97,13 @@ def refresh_fact_incrementally(previous_fact: DataFrame, changed: DataFrame, fil
     upsert). Rows of other ids are carried over untouched, so the result
     equals a full rebuild over the merged revenue.
     """
-    ids = changed.select(F.col("id").alias("_id")).distinct()
-    kept = previous_fact.join(ids, F.col("revenue_id") == F.col("_id"), "left_anti")
-    return kept.unionByName(fact_by_title(changed, film))
+    ids = changed.select(F.col("id").alias("revenue_id"))
+    return without_keys(previous_fact, ids, "revenue_id").unionByName(fact_by_title(changed, film))
 
 
 def incremental_warehouse_refresh(revenues: DataFrame, lines: DataFrame, film: DataFrame) -> DataFrame:
     """Fact over the merged revenue, maintained incrementally from the fact of the old revenue."""
-    latest = latest_deliveries(delivered_rows(lines)).select(*REVENUE_COLUMNS)
-    fact = refresh_fact_incrementally(fact_by_title(revenues, film), latest, film)
+    latest = saved_deliveries(lines).select(*REVENUE_COLUMNS)
+    previous = Scratch(film.sparkSession, "previous-fact").save(fact_by_title(revenues, film), "fact")
+    fact = refresh_fact_incrementally(previous, latest, film)
     return fact.select("date", "title", "distributor", "theaters", "revenue")

@@ -189,3 +189,9 @@ def test_upsert_shuffles_few_of_the_loaded_rows(spark, scratch):
     merged = D.upsert_revenues(loaded, loaded.where("revenue < 10").withColumn("revenue", F.lit(-1).cast("long")))
     assert merged.count() == 20000 and merged.where("revenue = -1").count() == 10
     assert "_bits" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_incremental_fact_joins_only_rows_that_may_have_changed(spark, sf001):
+    raw = RawTables(spark, sf001)
+    fact = D.incremental_warehouse_refresh(raw.revenues, raw.revenue_csv, raw.film)
+    assert "_bits" in fact._jdf.queryExecution().optimizedPlan().toString()
