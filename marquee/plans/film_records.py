@@ -12,6 +12,7 @@ from marquee.operators.graph import components_of_edges
 from marquee.operators.scratch import Scratch
 from marquee.plans.earnings import person_names
 from marquee.plans.film_matching import single_film_daily_revenue
+from marquee.plans.warehouse import with_clean_title
 from marquee.schemas import FILM_COLUMNS
 
 # Days without figures after which a film counts as released again.
@@ -70,13 +71,14 @@ def film_release_runs(revenues: DataFrame, film: DataFrame) -> DataFrame:
     """Separate runs of each film: its dates, days, revenue, and how far it got beyond its opening (``legs``).
 
     A run ends when no figure follows within ``PAUSE_DAYS``. Revenue is summed
-    per reported title and day before films are looked up, so that a title with
-    very many rows does not slow the join.
+    per cleaned title and day before films are looked up, so that a title with
+    very many rows does not slow the join. As each title has one film on a day,
+    the figures found are then those of the film's days.
     """
-    daily = revenues.where("distributor is not null and date is not null").groupBy("date", "title").agg(
-        F.sum("revenue").alias("revenue"), F.min("distributor").alias("distributor"), F.min("theaters").alias("theaters"))
-    figures = single_film_daily_revenue(daily, film).groupBy("imdb_id", "title", "date").agg(
+    dated = revenues.where("distributor is not null and date is not null").select("date", "title", "revenue")
+    daily = with_clean_title(dated).groupBy("date", F.col("_clean_title").alias("title")).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    figures = single_film_daily_revenue(daily.withColumns({"distributor": F.lit("all"), "theaters": F.lit(None).cast("string")}), film)
     in_time = Window.partitionBy("imdb_id", "title").orderBy("date")
     previous = F.lag("date").over(in_time)
     starts = figures.withColumn("start", F.when(previous.isNull() | (F.date_diff("date", previous) > PAUSE_DAYS), F.col("date")))

@@ -1,5 +1,7 @@
 """Costly steps run once: on distinct titles or files, and with one shuffle."""
 
+import re
+
 from marquee import jobs
 
 
@@ -29,3 +31,7 @@ def test_daily_figures_are_built_once(spark, sf001):
 
 def test_forecast_reads_saved_figures(spark, sf001):
     assert "regexp_replace(" not in optimized(jobs.daily_revenue_forecast(spark, sf001))
+
+
+def test_figures_of_release_runs_are_summed_per_day_once(spark, sf001):
+    assert len(re.findall(r"Aggregate \[[^]]*\bdate#", optimized(jobs.film_release_runs(spark, sf001)))) == 1
