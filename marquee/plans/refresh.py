@@ -21,6 +21,10 @@ def _counts(pairs: list[tuple[str, DataFrame]], label: str) -> DataFrame:
     return out
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("date", "dim_film_id").sortWithinPartitions("date")
+
+
 def refresh_warehouse(film: DataFrame, revenues: DataFrame, store) -> W.Warehouse:
     """Rebuild all ten warehouse tables and save each as a new version in ``store``.
 
@@ -37,7 +41,7 @@ def refresh_warehouse(film: DataFrame, revenues: DataFrame, store) -> W.Warehous
         "dim_person": store.write(W.dim_person(film), "dim_person"),
         "dim_distributor": store.write(W.dim_distributor(revenues), "dim_distributor"),
     }
-    fact = W.fact_daily_revenue(revenues, dim_film).repartitionByRange("date", "dim_film_id").sortWithinPartitions("date")
+    fact = W.fact_daily_revenue(revenues, dim_film, arrange=_by_date)
     dependants = {
         "film_genre": store.write(W.film_genre(film, dim_film), "film_genre"),
         "dim_director": store.write(W.dim_director(film, dim_film), "dim_director"),

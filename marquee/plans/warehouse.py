@@ -189,13 +189,17 @@ def with_clean_title(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode(F.array(clean_title("title"))).alias("_clean_title"))
 
 
-def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, known_title: Column | None = None, *more: Column) -> DataFrame:
+def fact_daily_revenue(revenues: DataFrame, dim_film_df: DataFrame, known_title: Column | None = None, *more: Column,
+                       arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each revenue row with a distributor, once per film whose title equals its cleaned title.
 
     ``known_title`` names the film title of rows whose own title is an alias;
-    ``more`` are further columns to keep.
+    ``more`` are further columns to keep. ``arrange`` may deal out and sort the
+    rows; distributor keys, long texts that hardly compress, are computed after it.
     """
     joined = spread_join(matched_revenues(revenues, known_title), "_clean_title", _film_ids(dim_film_df), "_film_title")
+    if arrange is not None:
+        joined = arrange(joined)
     return joined.select("date", "dim_film_id", distributor_key("distributor").alias("dim_distributor_id"), "theaters", "revenue", *more)
 
 

@@ -26,3 +26,13 @@ def test_rows_of_a_large_key_are_joined_in_several_tasks(spark, shuffled_joins):
     assert joined.columns == plain.columns
     assert sorted(joined.collect()) == sorted(plain.collect())
     assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_joined_without_sorting_them(spark, shuffled_joins):
+    films = spark.createDataFrame([("k1", 1), ("k2", 2)], "title string, film int")
+    plan = executed(spread_join(spark.range(100).select(F.concat(F.lit("k"), "id").alias("key")), "key", films, "title"))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
