@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from marquee.functions import clean_title
 from marquee.operators.latest import latest_by
-from marquee.plans.deliveries import merge_revenue_deliveries
+from marquee.operators.membership import split_by_keys
+from marquee.plans.deliveries import saved_deliveries, upsert_revenues
 from marquee.plans.views import revenue_tracker_view
 from marquee.plans.warehouse import build_warehouse
 from marquee.schemas import REVENUE_COLUMNS
@@ -47,14 +49,32 @@ def revenue_version_history(revenues: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_figure(rows: DataFrame) -> DataFrame:
+    """Add ``_figure``, a hash of the date and title under which the tracker sums a row."""
+    return rows.withColumn("_figure", F.xxhash64("date", clean_title("title")))
+
+
+def rows_of_changed_figures(revenues: DataFrame, latest: DataFrame) -> DataFrame:
+    """Revenue rows of every daily figure that ``latest`` deliveries may change, and few others.
+
+    Those are the figures of the delivered rows and of the rows they replace.
+    """
+    replaced, _ = split_by_keys(revenues, latest, "id")
+    changed = _with_figure(replaced).select("_figure").unionByName(_with_figure(latest).select("_figure"))
+    touched, _ = split_by_keys(_with_figure(revenues), changed, "_figure")
+    return touched.drop("_figure")
+
+
 def tracker_change_report(revenues: DataFrame, lines: DataFrame, film: DataFrame) -> DataFrame:
     """Daily tracker figures that the delivered files add, drop or change, old against new.
 
+    Only figures that a delivery may change are summed, from all of their rows.
     Both trackers are stacked and grouped rather than joined, so undated figures
     need no special case.
     """
-    merged = merge_revenue_deliveries(revenues, lines)
-    trackers = {"old": revenues, "new": merged}
+    latest = saved_deliveries(lines)
+    touched = rows_of_changed_figures(revenues, latest)
+    trackers = {"old": touched, "new": upsert_revenues(touched, latest)}
     old, new = (revenue_tracker_view(build_warehouse(film, rows)).withColumn("side", F.lit(side)) for side, rows in trackers.items())
     figures = [F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
                for name in ("theaters", "revenue") for side in trackers]

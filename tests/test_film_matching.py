@@ -11,7 +11,7 @@ import brute
 from marquee import jobs
 from marquee.functions.unicode import _title_forms
 from marquee.plans.film_matching import single_film_daily_revenue, title_aliases
-from marquee.plans.restatements import revenue_version_history
+from marquee.plans.restatements import revenue_version_history, rows_of_changed_figures
 from marquee.plans.views import revenue_tracker_view
 from marquee.plans.warehouse import build_warehouse
 from marquee.schemas import FILM_SCHEMA, REVENUE_SCHEMA, REVENUE_CSV_SCHEMA
@@ -154,3 +154,18 @@ def test_tracker_changes_lead_from_old_to_new(spark, data_root, folder):
             want[key] = (a[0], b[0], a[1], b[1], (b[1] or 0) - (a[1] or 0))
     got = {(r[0], r[1]): tuple(r)[2:] for r in jobs.tracker_change_report(spark, data_dir).collect()}
     assert want and got == want
+
+
+def test_only_rows_of_changed_figures_are_summed_again(spark):
+    first, second = dt.date(2025, 11, 1), dt.date(2025, 11, 2)
+    loaded = [
+        ("a", first, "Harbor", 10, "1", "North"),
+        ("b", first, "Harbor2020 Re-release", 20, "1", "South"),  # the same figure in another spelling
+        ("c", second, "Harbor", 30, "1", "North"),
+        ("d", None, "Quarry", 40, "1", "North"),
+        (None, None, "Quarry", 50, "1", "South"),
+        ("e", first, "Quarry", 60, "1", "North"),
+    ]
+    delivered = [("a", second, "Comet", 11, "1", "North"), ("d", None, "Quarry", 41, "1", "North")]
+    touched = rows_of_changed_figures(spark.createDataFrame(loaded, REVENUE_SCHEMA), spark.createDataFrame(delivered, REVENUE_SCHEMA))
+    assert sorted(r["revenue"] for r in touched.collect()) == [10, 20, 40, 50]
