@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.functions import clean_title, list_items, normalize_rating, parse_int, rating_score
 from marquee.functions.unicode import casefold_spaces
+from marquee.operators.spread import spread_join
 from marquee.plans import views as V
 from marquee.plans.warehouse import Warehouse
 
@@ -132,10 +133,12 @@ def approx_revenue_quantiles_by_genre(wh: Warehouse, accuracy: int = 10000) -> D
 
     ``percentile_approx`` keeps a mergeable sketch per genre, so partial
     results combine before the shuffle; its rank error is at most
-    n / accuracy.
+    n / accuracy. The figures of a film are dealt out, as one film may hold a
+    large share of them.
     """
     fact = wh.fact_daily_revenue.where(F.col("revenue").isNotNull()).select("dim_film_id", "revenue")
-    pairs = wh.film_genre.join(fact, "dim_film_id").join(_genres(wh), "dim_genre_id")
+    listed = wh.film_genre.join(_genres(wh), "dim_genre_id").select(F.col("dim_film_id").alias("_film"), "genre")
+    pairs = spread_join(fact, "dim_film_id", listed, "_film")
     q = F.percentile_approx("revenue", [0.5, 0.9], accuracy)
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "genre", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

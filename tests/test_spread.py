@@ -1,8 +1,11 @@
 """Joins with a key that holds most rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import jobs
 from marquee.operators.spread import spread_join
 
 
@@ -36,3 +39,8 @@ def test_rows_are_joined_without_sorting_them(spark, shuffled_joins):
     films = spark.createDataFrame([("k1", 1), ("k2", 2)], "title string, film int")
     plan = executed(spread_join(spark.range(100).select(F.concat(F.lit("k"), "id").alias("key")), "key", films, "title"))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_figures_of_a_film_are_dealt_out_among_its_genres(spark, shuffled_joins, sf001):
+    plan = executed(jobs.approx_revenue_quantiles_by_genre(spark, sf001))
+    assert len(re.findall(r"ShuffledHashJoin \[\w+#\d+, _slice#", plan)) == 2
