Compare only rows that share an id in revenue_version_history

Symptom: revenue_version_history spilled to disk, since it grouped whole rows of the revenue table and then sorted all of them by id twice.
Evidence: At 10 times sf0.1, with 1500 MB for local[8], 942 MB were spilled: 518 MB by removing repeated rows and 424 MB by the sorts of two joins.
Fix: Hashes of ids show which ids several rows or deliveries share. Only rows with such ids are grouped and joined; all others are returned as they are. Results used more than once are saved.
Effect: at 1 GB of input CPU 1300 -> 1050 s, shuffle 8.08 -> 2.76 GB, spill 2.49 -> 0.00 GB, read 0.99 -> 2.48 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 7216 -> 5284 s, shuffle 48.93 -> 29.89 GB, spill 15.55 -> 0.00 GB, read 5.94 -> 19.74 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1859 -> 896 s, shuffle 7.80 -> 2.77 GB, spill 2.31 -> 0.00 GB, read 0.98 -> 2.48 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marquee.functions import clean_title
 from marquee.operators.latest import latest_by
 from marquee.operators.membership import split_by_keys
+from marquee.operators.scratch import Scratch
 from marquee.plans.deliveries import saved_deliveries, upsert_revenues
 from marquee.plans.views import revenue_tracker_view
 from marquee.plans.warehouse import build_warehouse
@@ -14,19 +15,34 @@ from marquee.schemas import REVENUE_COLUMNS
 from marquee.sources.revenue_csv import delivered_rows
 
 
+def ids_of_several_rows(hashed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Hashes (``_id``) of ids that several rows of ``hashed`` hold or that are ``delivered``.
+
+    Only hashes are grouped, so few bytes are held for each row of a large table.
+    """
+    repeated = hashed.groupBy("_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return repeated.select("_id").unionByName(delivered.select(F.xxhash64("id").alias("_id")))
+
+
 def revenue_version_history(revenues: DataFrame, lines: DataFrame) -> DataFrame:
     """Every version of each reported figure with the time it held: the revenue columns, ``valid_from, valid_to``.
 
     Loaded rows are versions without a start. A delivered row replaces all
     versions of its id that hold at the time, unless it repeats the only one.
     ``valid_to`` is NULL for versions that still hold. Rows without an id are
-    never replaced.
+    never replaced. Only rows that share their id with other rows or deliveries
+    are compared, so most of a large table is neither grouped nor sorted.
     """
+    saved = Scratch(lines.sparkSession, "versions")
     figures = F.struct(*REVENUE_COLUMNS)
-    loaded = revenues.select(*REVENUE_COLUMNS).distinct()
-    delivered = latest_by(delivered_rows(lines).where(F.col("id").isNotNull()), ["id", "received_at"], ["file_name", "line_number"])
+    delivered = saved.save(
+        latest_by(delivered_rows(lines).where(F.col("id").isNotNull()), ["id", "received_at"], ["file_name", "line_number"]), "delivered")
     reports = delivered.select("id", "received_at", figures.alias("figures"))
 
+    hashed = revenues.select(*REVENUE_COLUMNS, F.xxhash64("id").alias("_id"))
+    several, single = split_by_keys(hashed, saved.save(ids_of_several_rows(hashed, delivered), "ids"), "_id")
+    loaded = saved.save(several.select(*REVENUE_COLUMNS).distinct(), "loaded")
+
     # What held before the first delivery can only be repeated if it is a single version.
     before = (
         loaded.join(delivered.select("id").distinct(), "id", "left_semi").groupBy("id")
@@ -34,17 +50,17 @@ def revenue_version_history(revenues: DataFrame, lines: DataFrame) -> DataFrame:
         .select("id", F.lit(None).cast("timestamp").alias("received_at"), F.when(F.col("versions") == 1, F.col("figures")).alias("figures"))
     )
     in_time = Window.partitionBy("id").orderBy(F.col("received_at").asc_nulls_first())
-    changes = (
+    changes = saved.save(
         reports.unionByName(before).withColumn("previous", F.lag("figures").over(in_time))
         .where(F.col("received_at").isNotNull() & ~F.col("figures").eqNullSafe(F.col("previous")))
-        .select("id", "figures", F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_time).alias("valid_to"))
-    )
+        .select("id", "figures", F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_time).alias("valid_to")), "changes")
     replaced = changes.groupBy("id").agg(F.min("valid_from").alias("valid_to"))
     never = F.lit(None).cast("timestamp")
+    untouched = single.select(*REVENUE_COLUMNS).unionByName(loaded.where(F.col("id").isNull()))
     return (
         loaded.where(F.col("id").isNotNull()).join(replaced, "id", "left")
         .select(*REVENUE_COLUMNS, never.alias("valid_from"), "valid_to")
-        .unionByName(loaded.where(F.col("id").isNull()).select(*REVENUE_COLUMNS, never.alias("valid_from"), never.alias("valid_to")))
+        .unionByName(untouched.select("*", never.alias("valid_from"), never.alias("valid_to")))
         .unionByName(changes.select("figures.*", "valid_from", "valid_to"))
     )
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -139,6 +140,16 @@ def test_a_repeated_figure_is_no_new_version(spark):
     assert found == versions(rows, valid) and sum(found.values()) == 6
 
 
+def test_rows_with_an_id_of_their_own_are_not_grouped(spark):
+    one, same, none, lone = ("a", None, "T", 1, None, None), ("b", None, "T", 1, "5", "D"), (None, None, "T", 1, None, None), (None, None, None, None, None, None)
+    rows = [one, same, same, ("b", None, "T", 2, "5", "D"), none, none, lone, ("c", None, "T", 1, None, None)]
+    lines = [("f.csv", 2, "c,,T,9,,", dt.datetime(2025, 1, 1)), ("f.csv", 3, "d,,T,9,,", dt.datetime(2025, 1, 1))]  # made up
+    valid, _ = brute.load_lines(lines)
+    got = revenue_version_history(spark.createDataFrame(rows, REVENUE_SCHEMA), spark.createDataFrame(lines, REVENUE_CSV_SCHEMA))
+    assert Counter(tuple(r) for r in got.collect()) == versions(rows, valid)
+    assert not re.search(r"Aggregate \[[^]]*\btheaters#", got._jdf.queryExecution().optimizedPlan().toString())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_tracker_changes_lead_from_old_to_new(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
